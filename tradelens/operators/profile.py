@@ -120,9 +120,10 @@ def mean_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
     n = F.regr_count(y, x)
     sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    # Rounding can carry |r| a hair past 1.
-    return n, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Rounding can carry |r| a hair past 1, so it is clamped (greatest and least skip NULL,
+    # hence the clamp sits inside the condition).
+    r = sxy / F.sqrt(sxx * syy)
+    return n, F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None,

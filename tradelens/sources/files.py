@@ -98,7 +98,9 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
 
 
 # CSV options that make a write and read round trip exact: quoted fields with escaped
-# quotes, white space kept, '' distinct from NULL, and values spanning lines.
+# quotes, white space kept, values spanning lines, and '' distinct from NULL. NULL is
+# written as the marker \N; a text value equal to that marker reads back as NULL.
+CSV_NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -120,10 +122,10 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV parts with a header row; NULL is an unquoted empty field."""
+    """Write a folder of CSV parts with a header row; NULL is written as CSV_NULL_MARKER."""
     save_mode = _should_write(df.sparkSession, path, mode)
     if save_mode is not None:
-        df.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", "").csv(path)
+        df.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -133,7 +135,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With a schema, columns are read by the header's names and typed; otherwise every column
     is text (or inferred when infer=True, which costs an extra pass over the data).
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", CSV_NULL_MARKER)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
