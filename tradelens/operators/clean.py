@@ -91,9 +91,10 @@ def impute_mean(df: DataFrame, columns: Sequence[str] | None = None,
     """Fill NULL and NaN cells of numeric columns with the column's mean.
 
     The means come from one aggregate over df (or are passed in as a one-row table, such as
-    column_means of a larger population); that single row is broadcast, so no value goes
-    through the driver. Integer columns take the mean truncated; a column whose mean is NULL
-    is left as it is. Other columns pass through in their place.
+    column_means of a larger population). Each mean is read as a scalar subquery; Spark
+    merges them into one aggregate job and hands the single row to every task, so no value
+    goes through the Python driver. Integer columns take the mean truncated; a column whose
+    mean is NULL is left as it is. Other columns pass through in their place.
     """
     if columns is None:
         columns = numeric_columns(df)
@@ -101,9 +102,6 @@ def impute_mean(df: DataFrame, columns: Sequence[str] | None = None,
         return df
     if means is None:
         means = column_means(df, columns)
-    prefix = "__mean_"
-    means = means.select(*[quoted(c).alias(prefix + c) for c in columns])
-    joined = df.crossJoin(F.broadcast(means))
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for name in df.columns:
@@ -112,11 +110,11 @@ def impute_mean(df: DataFrame, columns: Sequence[str] | None = None,
             gap = c.isNull()
             if isinstance(types[name], (T.DoubleType, T.FloatType)):
                 gap = gap | F.isnan(c)
-            fill = quoted(prefix + name).cast(types[name])
-            out.append(F.when(gap & fill.isNotNull(), fill).otherwise(c).alias(name))
+            fill = means.select(quoted(name)).scalar().cast(types[name])
+            out.append(F.when(gap, F.coalesce(fill, c)).otherwise(c).alias(name))
         else:
             out.append(c)
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def with_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

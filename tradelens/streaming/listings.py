@@ -262,10 +262,8 @@ def _emit_alerts(spark: SparkSession, out: str, batch_id: int, delay_seconds: in
     open_stamps = stamps.join(emitted.select("seller"), "seller", "left_anti")
     found = alert_candidates(open_stamps)
     if delay_seconds is not None:
-        horizon = stamps.agg(F.max("ts").alias("__max"))
-        found = (found.crossJoin(F.broadcast(horizon))
-                 .where(F.unix_timestamp("alert_time") <= F.unix_timestamp("__max") - delay_seconds)
-                 .drop("__max"))
+        horizon = stamps.agg(F.max("ts")).scalar()
+        found = found.where(F.unix_timestamp("alert_time") <= F.unix_timestamp(horizon) - delay_seconds)
     found.write.mode("overwrite").parquet(_batch_path(f"{out}/alerts", batch_id))
 
 
