@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import quoted
+from tradelens.workspace import shared_folder
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -71,9 +72,15 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     every row in one task. Rows are range-partitioned on order_col into buckets instead;
     each bucket takes its local running maximum, and the maxima of all earlier buckets
     come from a table with one row per bucket. order_col values must be unique.
+
+    Range bounds are sampled, so two evaluations of the same range repartition can draw
+    different bounds. The bucketed rows are therefore checkpointed into the shared folder
+    once, and both the local maxima and the per-bucket maxima read that one copy.
     """
+    shared_folder(df.sparkSession)
     o, v = quoted(order_col), quoted(value_col)
-    ranged = df.repartitionByRange(buckets, o).withColumn("__bucket", F.spark_partition_id())
+    ranged = (df.repartitionByRange(buckets, o).withColumn("__bucket", F.spark_partition_id())
+              .checkpoint())
     local_w = (Window.partitionBy("__bucket").orderBy(o)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("__local", F.max(v).over(local_w))
