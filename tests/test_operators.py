@@ -182,3 +182,13 @@ def test_union_and_suffixed_join(spark):
     assert u.columns == ["k", "s", "f"] and u.count() == 2
     j = join_suffixed(a, spark.createDataFrame([(1, "y")], "k long, s string"), ["k"])
     assert j.columns == ["k", "s", "s_right"]
+
+
+def test_decimal_text_parses_back_and_avoids_exponents(spark):
+    from tradelens.functions.columns import decimal_text
+
+    vals = [0.0006, 6e-10, -1.25e-5, 1e7, 12345678.9, 0.5, 895660.0, 0.0, 9.999e-4]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for x, text in df.select("x", decimal_text(F.col("x"))).collect():
+        assert "E" not in text
+        assert float(text) == x

@@ -66,6 +66,28 @@ def recode_values(c: Column, mapping: Mapping[str, str], default: str | None) ->
     return default_col if expr is None else expr.otherwise(default_col)
 
 
+def decimal_text(c: Column) -> Column:
+    """A floating-point value as plain decimal text: 0.0006 rather than 6.0E-4.
+
+    Spark writes doubles below 1e-3 or from 1e7 up in scientific notation; those are
+    rewritten with the point moved, keeping every significant digit. Other values, NaN and
+    the infinities keep Spark's text.
+    """
+    s = c.cast("string")
+    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, sci, 1)
+    digits = F.concat(F.regexp_extract(s, sci, 2), F.regexp_extract(s, sci, 3))
+    exp = F.regexp_extract(s, sci, 4).cast("int")
+    significant = F.regexp_replace(digits, "0+$", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), significant)
+    whole = exp + 1
+    large = F.when(F.length(significant) <= whole,
+                   F.concat(sign, F.rpad(significant, whole, "0"), F.lit(".0"))).otherwise(
+        F.concat(sign, F.substring(significant, F.lit(1), whole), F.lit("."),
+                 F.substring(significant, whole + 1, F.lit(1 << 20))))
+    return F.when(~s.rlike(sci), s).when(exp < 0, small).otherwise(large)
+
+
 def utc_time(c: Column) -> Column:
     """Parse crawl time text as a UTC timestamp; NULL when NULL or unreadable."""
     return F.try_to_timestamp(c, F.lit(CRAWL_TIME_FORMAT))

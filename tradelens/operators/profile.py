@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.functions.columns import is_missing, quoted
+from tradelens.functions.columns import decimal_text, is_missing, quoted
 from tradelens.operators.clean import numeric_columns
 
 # Rank accuracy of approximate quantiles: rank error at most 1 / QUANTILE_ACCURACY of n.
@@ -56,7 +56,8 @@ def profile_summary(df: DataFrame) -> DataFrame:
 
     Numeric columns use their non-NULL values, NaN being a value above all numbers. Text
     columns average the values that read as numbers after trimming, and take min and max of
-    the full text by code point; their quartiles are NULL. min and max are text.
+    the full text by code point; their quartiles are NULL. min and max are text, numbers
+    written in plain decimal notation.
     """
     structs = []
     for f in df.schema.fields:
@@ -64,7 +65,8 @@ def profile_summary(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.NumericType):
             x = c.cast("double")
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-            lo, hi = F.min(c).cast("string"), F.max(c).cast("string")
+            text = decimal_text if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else (lambda v: v.cast("string"))
+            lo, hi = text(F.min(c)), text(F.max(c))
         elif isinstance(f.dataType, T.StringType):
             x = F.expr(f"try_cast(trim(`{f.name.replace('`', '``')}`) AS DOUBLE)")
             q = F.lit(None).cast("array<double>")
