@@ -192,3 +192,20 @@ def test_decimal_text_parses_back_and_avoids_exponents(spark):
     for x, text in df.select("x", decimal_text(F.col("x"))).collect():
         assert "E" not in text
         assert float(text) == x
+
+
+def test_group_medians_match_numpy(spark):
+    from tradelens.operators.profile import group_medians
+
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(1, 50))) for _ in range(501)]
+    rows += [("even", float(v)) for v in (4, 1, 3, 2)]
+    rows += [("one", 9.5), ("with_null", None), ("with_null", 2.0), ("with_null", 3.0)]
+    rows += [(None, 1.0), (None, 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["median"], r["n"]) for r in group_medians(df, "g", "v", "median", "n").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        want[g] = (float(np.median(vals)), len(vals))
+    assert got == want

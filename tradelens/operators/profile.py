@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,3 +194,34 @@ def count_by_key(df: DataFrame, key: str, counted: str | None = None, out: str =
     (the key itself by default, so the NULL group reports 0)."""
     counted = counted or key
     return df.groupBy(quoted(key)).agg(F.count(quoted(counted)).alias(out))
+
+
+def group_medians(df: DataFrame, group: str, value: str, out: str = "median",
+                  count_col: str | None = None) -> DataFrame:
+    """Exact median of value per group (mean of the two middle values for an even count).
+
+    Values are first counted per (group, value), so repeated values shrink before the
+    shuffle; each group's distinct values are then sorted once (a spillable sort, not an
+    in-memory collection of the group) and the running count locates the middle ranks.
+    NULL values are ignored; count_col, if given, receives the number of values.
+    """
+    g, v = quoted(group), quoted(value)
+    counts = (df.where(v.isNotNull()).groupBy(g.alias("__g"), v.alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__c")))
+    ordered = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("__g")
+    ranked = counts.select("__g", "__v", "__c", F.sum("__c").over(ordered).alias("__cum"),
+                           F.sum("__c").over(whole).alias("__n"))
+    lo = F.floor((F.col("__n") + 1) / 2)
+    hi = F.ceil((F.col("__n") + 1) / 2)
+    first_rank = F.col("__cum") - F.col("__c") + 1
+
+    def holds(rank):
+        return (first_rank <= rank) & (rank <= F.col("__cum"))
+
+    result = ranked.groupBy(F.col("__g").alias(group)).agg(
+        ((F.max(F.when(holds(lo), F.col("__v"))) + F.max(F.when(holds(hi), F.col("__v")))) / 2).alias(out),
+        F.max("__n").alias("__n"))
+    if count_col is not None:
+        return result.withColumnRenamed("__n", count_col)
+    return result.drop("__n")

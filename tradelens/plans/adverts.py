@@ -14,7 +14,7 @@ from tradelens.functions.columns import (
     utc_time,
 )
 from tradelens.operators.clean import fill_missing, preview, select_numeric
-from tradelens.operators.profile import count_by_key, distinct_counts, profile_missing
+from tradelens.operators.profile import count_by_key, distinct_counts, group_medians, profile_missing
 from tradelens.plans.stages import (
     clean_listings,
     distinct_listings,
@@ -237,8 +237,7 @@ def price_outliers(spark: SparkSession, data_dir: str, min_rows: int = 5,
     """Current adverts priced far from their category's median, or not positive."""
     cur = listing_current_state(spark, data_dir).select("url", "category", "price_usd")
     p = F.col("price_usd")
-    medians = (cur.where((p > 0) & ~F.isnan(p)).groupBy("category")
-               .agg(F.median("price_usd").alias("median_price"), F.count(F.lit(1)).alias("__n"))
+    medians = (group_medians(cur.where((p > 0) & ~F.isnan(p)), "category", "price_usd", "median_price", "__n")
                .where(F.col("__n") >= min_rows).drop("__n"))
     joined = cur.join(medians, cur["category"].eqNullSafe(medians["category"])).drop(medians["category"])
     m = F.col("median_price")
