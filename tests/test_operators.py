@@ -209,3 +209,22 @@ def test_group_medians_match_numpy(spark):
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = (float(np.median(vals)), len(vals))
     assert got == want
+
+
+def test_last_per_key_follows_file_order_across_splits(spark, scratch):
+    from tradelens.operators.merge import last_per_key
+
+    n = 20000
+    rows = spark.range(n).select((F.col("id") % 10).alias("k"), F.col("id").alias("seq"),
+                                 F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    path = f"{scratch}/delivery"
+    rows.coalesce(1).write.option("parquet.block.size", 64 * 1024).parquet(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        delivery = spark.read.parquet(path)
+        assert delivery.rdd.getNumPartitions() > 1
+        got = {r["k"]: r["seq"] for r in last_per_key(delivery, ["k"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {k: max(s for s in range(n) if s % 10 == k) for k in range(10)}
