@@ -7,7 +7,7 @@ joins those tags back to the cleaned adverts, so re-crawls count again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import title_words, utc_time
@@ -166,22 +166,35 @@ def tag_longest_term(spark: SparkSession, data_dir: str) -> DataFrame:
                              "gbif_common_name")
 
 
+def _pairs(sets: str) -> Column:
+    """Every unordered pair (a < b) of the sorted, distinct array column named sets."""
+    return F.explode(F.expr(
+        f"flatten(transform(sequence(1, size({sets}) - 1), i -> "
+        f"transform(slice({sets}, i + 1, size({sets})), b -> named_struct('a', {sets}[i - 1], 'b', b))))"))
+
+
 def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of species named together in one title: adverts, titles and sellers."""
+    """Pairs of species named together in one title: adverts, titles and sellers.
+
+    A long title can name hundreds of species, so pairs are never formed next to the
+    title text: titles are reduced to a 256-bit digest first, and each title's pairs carry
+    only that digest and the advert count of the title. Seller counts come from the
+    distinct (seller, species set) combinations, so a seller repeating a title adds no
+    pairs.
+    """
+    key = F.sha2(F.col("title"), 256)
     mentions = title_species_mentions(spark, data_dir)
     sets = (mentions.groupBy("title").agg(F.array_sort(F.collect_set(F.lower("matched"))).alias("s"))
-            .where(F.size("s") >= 2))
-    # Pairs are formed within one title's species set, which holds a handful of names.
-    pairs = sets.select("title", F.explode(F.expr(
-        "flatten(transform(sequence(1, size(s) - 1), i -> "
-        "transform(slice(s, i + 1, size(s)), b -> named_struct('a', s[i - 1], 'b', b))))")).alias("p"))
-    pairs = pairs.select("title", F.col("p.a").alias("species_a"), F.col("p.b").alias("species_b"))
-    adverts = clean_listings(spark, data_dir).select("title", "seller")
-    per_title = adverts.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    counts = (pairs.join(per_title, "title").groupBy("species_a", "species_b")
+            .where(F.size("s") >= 2).select(key.alias("tk"), "s"))
+    adverts = clean_listings(spark, data_dir).where(F.col("title").isNotNull()).select(key.alias("tk"), "seller")
+    per_title = adverts.groupBy("tk").agg(F.count(F.lit(1)).alias("n"))
+    counts = (sets.join(per_title, "tk").select("n", _pairs("s").alias("p"))
+              .groupBy(F.col("p.a").alias("species_a"), F.col("p.b").alias("species_b"))
               .agg(F.sum("n").alias("n_adverts"), F.count(F.lit(1)).alias("n_titles")))
-    title_sellers = adverts.where(F.col("seller").isNotNull()).distinct()
-    sellers = (pairs.join(title_sellers, "title").groupBy("species_a", "species_b")
+    seller_sets = (adverts.where(F.col("seller").isNotNull()).distinct().join(sets, "tk")
+                   .select("seller", "s").distinct())
+    sellers = (seller_sets.select("seller", _pairs("s").alias("p"))
+               .groupBy(F.col("p.a").alias("species_a"), F.col("p.b").alias("species_b"))
                .agg(F.count_distinct("seller").alias("n_sellers")))
     return (counts.join(sellers, ["species_a", "species_b"], "left")
             .select("species_a", "species_b", "n_adverts", "n_titles",
