@@ -91,3 +91,35 @@ def test_tagged_adverts_match_regex_on_every_clean_title(spark, sf001):
     assert tagged.count() == cleaned.count()
     for r in tagged.select("title", "gbif_common_name").distinct().collect():
         assert r["gbif_common_name"] == regex_first(terms, r["title"]), r["title"]
+
+
+def cooccurrence_brute_force(mentions, cleaned):
+    """Pairs of species per title, counted over every cleaned advert by plain Python."""
+    sets = {}
+    for title, matched in mentions:
+        sets.setdefault(title, set()).add(matched.lower())
+    out = {}
+    for title, seller in cleaned:
+        s = sorted(sets.get(title, ()))
+        for i, a in enumerate(s):
+            for b in s[i + 1:]:
+                rec = out.setdefault((a, b), [0, set(), set()])
+                rec[0] += 1
+                rec[1].add(title)
+                if seller is not None:
+                    rec[2].add(seller)
+    return sorted((a, b, n, len(t), len(s)) for (a, b), (n, t, s) in out.items())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_species_cooccurrence_matches_brute_force(spark, which, request):
+    from tradelens.plans import species
+
+    data_dir = request.getfixturevalue(which)
+    mentions = [(r.title, r.matched) for r in
+                species.title_species_mentions(spark, data_dir).select("title", "matched").collect()]
+    cleaned = [(r.title, r.seller) for r in
+               stages.clean_listings(spark, data_dir).where("title IS NOT NULL").select("title", "seller").collect()]
+    want = cooccurrence_brute_force(mentions, cleaned)
+    got = sorted(tuple(r) for r in species.species_cooccurrence(spark, data_dir).collect())
+    assert got == want

@@ -166,11 +166,16 @@ def tag_longest_term(spark: SparkSession, data_dir: str) -> DataFrame:
                              "gbif_common_name")
 
 
-def _pairs(sets: str) -> Column:
-    """Every unordered pair (a < b) of the sorted, distinct array column named sets."""
-    return F.explode(F.expr(
-        f"flatten(transform(sequence(1, size({sets}) - 1), i -> "
-        f"transform(slice({sets}, i + 1, size({sets})), b -> named_struct('a', {sets}[i - 1], 'b', b))))"))
+def _pairs(df: DataFrame, sets: str = "s") -> DataFrame:
+    """One row per unordered pair (a < b) of the sorted, distinct array column named sets.
+
+    Pairs are generated by two streamed explodes (each element, then the elements after
+    it), so no row ever holds more than one set: a title naming thousands of species
+    yields its pairs one by one instead of as one quadratic array.
+    """
+    rest = [c for c in df.columns if c != sets]
+    first = df.select(*rest, sets, F.posexplode(sets).alias("i", "a"))
+    return first.select(*rest, "a", F.explode(F.slice(sets, F.col("i") + 2, F.size(sets))).alias("b"))
 
 
 def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,13 +193,13 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.size("s") >= 2).select(key.alias("tk"), "s"))
     adverts = clean_listings(spark, data_dir).where(F.col("title").isNotNull()).select(key.alias("tk"), "seller")
     per_title = adverts.groupBy("tk").agg(F.count(F.lit(1)).alias("n"))
-    counts = (sets.join(per_title, "tk").select("n", _pairs("s").alias("p"))
-              .groupBy(F.col("p.a").alias("species_a"), F.col("p.b").alias("species_b"))
+    counts = (_pairs(sets.join(per_title, "tk").select("n", "s"))
+              .groupBy(F.col("a").alias("species_a"), F.col("b").alias("species_b"))
               .agg(F.sum("n").alias("n_adverts"), F.count(F.lit(1)).alias("n_titles")))
     seller_sets = (adverts.where(F.col("seller").isNotNull()).distinct().join(sets, "tk")
                    .select("seller", "s").distinct())
-    sellers = (seller_sets.select("seller", _pairs("s").alias("p"))
-               .groupBy(F.col("p.a").alias("species_a"), F.col("p.b").alias("species_b"))
+    sellers = (_pairs(seller_sets)
+               .groupBy(F.col("a").alias("species_a"), F.col("b").alias("species_b"))
                .agg(F.count_distinct("seller").alias("n_sellers")))
     return (counts.join(sellers, ["species_a", "species_b"], "left")
             .select("species_a", "species_b", "n_adverts", "n_titles",
