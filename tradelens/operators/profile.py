@@ -196,16 +196,19 @@ def count_by_key(df: DataFrame, key: str, counted: str | None = None, out: str =
     return df.groupBy(quoted(key)).agg(F.count(quoted(counted)).alias(out))
 
 
-def group_medians(df: DataFrame, group: str, value: str, out: str = "median",
+def group_medians(df: DataFrame, group: str | Sequence[str], value: str, out: str = "median",
                   count_col: str | None = None) -> DataFrame:
     """Exact median of value per group (mean of the two middle values for an even count).
 
+    group is one column name or a list of them; each group column comes back by its name.
+
     Values are first counted per (group, value), so repeated values shrink before the
     shuffle; each group's distinct values are then sorted once (a spillable sort, not an
     in-memory collection of the group) and the running count locates the middle ranks.
     NULL values are ignored; count_col, if given, receives the number of values.
     """
-    g, v = quoted(group), quoted(value)
+    groups = [group] if isinstance(group, str) else list(group)
+    g, v = F.struct(*[quoted(c) for c in groups]), quoted(value)
     counts = (df.where(v.isNotNull()).groupBy(g.alias("__g"), v.alias("__v"))
               .agg(F.count(F.lit(1)).alias("__c")))
     ordered = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -219,9 +222,10 @@ def group_medians(df: DataFrame, group: str, value: str, out: str = "median",
     def holds(rank):
         return (first_rank <= rank) & (rank <= F.col("__cum"))
 
-    result = ranked.groupBy(F.col("__g").alias(group)).agg(
+    result = ranked.groupBy("__g").agg(
         ((F.max(F.when(holds(lo), F.col("__v"))) + F.max(F.when(holds(hi), F.col("__v")))) / 2).alias(out),
         F.max("__n").alias("__n"))
+    result = result.select(*[F.col("__g")[c].alias(c) for c in groups], out, "__n")
     if count_col is not None:
         return result.withColumnRenamed("__n", count_col)
     return result.drop("__n")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import title_words, utc_time
-from tradelens.operators.profile import QUANTILE_ACCURACY
+from tradelens.operators.profile import QUANTILE_ACCURACY, group_medians
 from tradelens.operators.tagging import attach_first_term, find_term_mentions, first_mentions
 from tradelens.plans.stages import (
     build_catalogue,
@@ -247,3 +247,48 @@ def title_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_url.groupBy("word").agg(
         F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_adverts"),
         F.count_if("untagged").alias("n_untagged"))
+
+
+def new_species_per_domain_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species names offered on a marketplace for the first time, by the week they appeared.
+
+    A species appears on a marketplace with its earliest cleaned advert there (ties by
+    crawl id); week is the Monday (UTC) starting the week of that crawl. The batch
+    counterpart of the first-sighting stream, per marketplace instead of overall. One
+    grouped minimum per (marketplace, species) with partial aggregation, so a hot
+    marketplace spreads over its many species.
+    """
+    rows = species_adverts(spark, data_dir).where(F.col("ts").isNotNull() & F.col("domain").isNotNull())
+    first = F.struct("ts", "id")
+    firsts = rows.groupBy("domain", "species").agg(
+        F.min("ts").alias("first_seen"), F.min_by("url", first).alias("first_url"),
+        F.min_by("seller", first).alias("first_seller"))
+    return firsts.select(F.to_date(F.date_trunc("week", "first_seen")).alias("week"), "domain", "species",
+                         "first_seen", "first_url", "first_seller")
+
+
+def species_monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking prices of each species per crawl month, to watch one species' price move.
+
+    Positive, finite prices of cleaned adverts naming the species, re-crawls included,
+    across all marketplaces. month is the first day (UTC) of the crawl month. median is
+    exact (mean of the two middle prices for an even count); prev_median is the species'
+    median in the month before, NULL when it had no prices then, and median_change the
+    ratio median / prev_median.
+    """
+    p = F.col("price_usd")
+    rows = (species_adverts(spark, data_dir)
+            .where(F.col("ts").isNotNull() & (p > 0) & ~F.isnan(p) & (p < F.lit(float("inf"))))
+            .select("species", F.trunc(F.to_date("ts"), "month").alias("month"), "price_usd", "seller"))
+    stats = rows.groupBy("species", "month").agg(
+        F.count(F.lit(1)).alias("n_prices"), F.count_distinct("seller").alias("n_sellers"),
+        F.avg("price_usd").alias("mean_price"), F.min("price_usd").alias("min_price"),
+        F.max("price_usd").alias("max_price"))
+    medians = group_medians(rows, ["species", "month"], "price_usd", "median_price")
+    monthly = stats.join(medians, ["species", "month"])
+    prev = monthly.select("species", F.add_months("month", 1).alias("month"),
+                          F.col("median_price").alias("prev_median"))
+    return (monthly.join(prev, ["species", "month"], "left")
+            .withColumn("median_change", F.col("median_price") / F.col("prev_median"))
+            .select("species", "month", "n_prices", "n_sellers", "mean_price", "median_price",
+                    "min_price", "max_price", "prev_median", "median_change"))
