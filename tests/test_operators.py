@@ -203,12 +203,15 @@ def test_group_medians_match_numpy(spark):
     rows += [("one", 9.5), ("with_null", None), ("with_null", 2.0), ("with_null", 3.0)]
     rows += [(None, 1.0), (None, 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["median"], r["n"]) for r in group_medians(df, "g", "v", "median", "n").collect()}
     want = {}
     for g in {g for g, _ in rows}:
         vals = [v for k, v in rows if k == g and v is not None]
         want[g] = (float(np.median(vals)), len(vals))
-    assert got == want
+    # One bucket, the default, and more buckets than the hot group has distinct values.
+    for buckets in (1, None, 64):
+        got = {r["g"]: (r["median"], r["n"])
+               for r in group_medians(df, "g", "v", "median", "n", buckets=buckets).collect()}
+        assert got == want, buckets
 
 
 def test_last_per_key_follows_file_order_across_splits(spark, scratch):

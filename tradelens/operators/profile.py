@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.columns import decimal_text, is_missing, quoted
 from tradelens.operators.clean import numeric_columns
+from tradelens.workspace import shared_folder
 
 # Rank accuracy of approximate quantiles: rank error at most 1 / QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10000
@@ -197,24 +198,36 @@ def count_by_key(df: DataFrame, key: str, counted: str | None = None, out: str =
 
 
 def group_medians(df: DataFrame, group: str | Sequence[str], value: str, out: str = "median",
-                  count_col: str | None = None) -> DataFrame:
+                  count_col: str | None = None, buckets: int | None = None) -> DataFrame:
     """Exact median of value per group (mean of the two middle values for an even count).
 
     group is one column name or a list of them; each group column comes back by its name.
-
-    Values are first counted per (group, value), so repeated values shrink before the
-    shuffle; each group's distinct values are then sorted once (a spillable sort, not an
-    in-memory collection of the group) and the running count locates the middle ranks.
     NULL values are ignored; count_col, if given, receives the number of values.
+
+    Values are first counted per (group, value), so repeated values shrink before any
+    sort. A window over each whole group would sort a hot group's distinct values in one
+    task, so the counted values are range-partitioned on (group, value) into buckets
+    instead (spark.sql.shuffle.partitions by default), which splits a hot group across
+    many tasks. Each bucket ranks its slice of a group locally; the counts of the group's
+    earlier buckets come from a table with one row per (group, bucket). The bucketed rows
+    are checkpointed once into the shared folder so every step sees the same bounds.
     """
+    spark = df.sparkSession
+    shared_folder(spark)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [group] if isinstance(group, str) else list(group)
     g, v = F.struct(*[quoted(c) for c in groups]), quoted(value)
     counts = (df.where(v.isNotNull()).groupBy(g.alias("__g"), v.alias("__v"))
               .agg(F.count(F.lit(1)).alias("__c")))
-    ordered = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("__g")
-    ranked = counts.select("__g", "__v", "__c", F.sum("__c").over(ordered).alias("__cum"),
-                           F.sum("__c").over(whole).alias("__n"))
+    ranged = (counts.repartitionByRange(buckets, "__g", "__v")
+              .withColumn("__b", F.spark_partition_id()).checkpoint())
+    per_bucket = ranged.groupBy("__g", "__b").agg(F.sum("__c").alias("__bc"))
+    before = Window.partitionBy("__g").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("__g", "__b", F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"),
+                                F.sum("__bc").over(Window.partitionBy("__g")).alias("__n"))
+    local = Window.partitionBy("__g", "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ranged.withColumn("__lcum", F.sum("__c").over(local)).join(offsets, ["__g", "__b"])
+              .withColumn("__cum", F.col("__off") + F.col("__lcum")))
     lo = F.floor((F.col("__n") + 1) / 2)
     hi = F.ceil((F.col("__n") + 1) / 2)
     first_rank = F.col("__cum") - F.col("__c") + 1
