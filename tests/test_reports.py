@@ -100,3 +100,25 @@ def test_seller_country_reach(spark, data_dir):
     got = [(r.seller_key, r.n_adverts, tuple(r.origins), tuple(r.destinations), r.ships_worldwide,
             tuple(r.export_destinations), r.reach) for r in sellers.seller_country_reach(spark, data_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_use_category_by_country(spark, data_dir):
+    from tradelens.plans import stages as st
+
+    cats = {}
+    for r in st.build_catalogue(spark, data_dir).select("gbif_common_name", "main_category").collect():
+        if r.gbif_common_name is not None and r.main_category is not None:
+            cats.setdefault(r.gbif_common_name.lower(), set()).add(r.main_category)
+    out = {}
+    for r in species.species_adverts(spark, data_dir).select("id", "country", "species", "seller").collect():
+        if r.country is None:
+            continue
+        for c in cats.get(r.species, ()):
+            rec = out.setdefault((r.country, c), [set(), set(), set()])
+            rec[0].add(r.id)
+            rec[1].add(r.species)
+            if r.seller is not None:
+                rec[2].add(r.seller)
+    want = sorted((k[0], k[1], len(a), len(b), len(c)) for k, (a, b, c) in out.items())
+    got = sorted(tuple(r) for r in species.use_category_by_country(spark, data_dir).collect())
+    assert got == want

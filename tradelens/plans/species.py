@@ -129,6 +129,26 @@ def species_use_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("seller").alias("n_sellers"))
 
 
+def use_category_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned adverts per country and recorded main use category of the species they name.
+
+    Links where a trade happens to what the species is traded for. An advert counts once
+    in each main category recorded for its species (a species with two categories counts
+    in both); adverts whose species has no recorded category are left out. Adverts are
+    first counted per (country, species, seller), so a hot country or seller shrinks to
+    one row per species before the join with the catalogue's distinct categories.
+    """
+    rows = species_adverts(spark, data_dir).where(F.col("country").isNotNull())
+    per_seller = rows.groupBy("country", "species", "seller").agg(F.count(F.lit(1)).alias("n"))
+    uses = (build_catalogue(spark, data_dir)
+            .where(F.col("gbif_common_name").isNotNull() & F.col("main_category").isNotNull())
+            .select(F.lower("gbif_common_name").alias("species"), "main_category").distinct())
+    matched = per_seller.join(uses, "species")
+    return matched.groupBy("country", "main_category").agg(
+        F.sum("n").alias("n_adverts"), F.count_distinct("species").alias("n_species"),
+        F.count_distinct("seller").alias("n_sellers"))
+
+
 RANKS = ("kingdom", "phylum", "class", "order", "family", "genus", "species")
 
 
