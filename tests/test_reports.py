@@ -122,3 +122,22 @@ def test_use_category_by_country(spark, data_dir):
     want = sorted((k[0], k[1], len(a), len(b), len(c)) for k, (a, b, c) in out.items())
     got = sorted(tuple(r) for r in species.use_category_by_country(spark, data_dir).collect())
     assert got == want
+
+
+def test_species_price_by_marketplace(spark, data_dir):
+    per, overall = {}, {}
+    for r in tagged_rows(spark, data_dir):
+        p = r.price_usd
+        if r.domain is None or p is None or p != p or not (0 < p < float("inf")):
+            continue
+        per.setdefault((r.species, r.domain), []).append((p, r.seller))
+        overall.setdefault(r.species, []).append(p)
+    want = []
+    for (s, d), v in per.items():
+        prices = [p for p, _ in v]
+        m, sm = statistics.median(prices), statistics.median(overall[s])
+        want.append((s, d, len(v), len({x for _, x in v if x is not None}), round(sum(prices) / len(prices), 6),
+                     round(m, 6), round(sm, 6), round(m / sm, 6)))
+    got = [tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+           for r in species.species_price_by_marketplace(spark, data_dir).collect()]
+    assert sorted(got) == sorted(want)

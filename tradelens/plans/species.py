@@ -312,3 +312,25 @@ def species_monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame
             .withColumn("median_change", F.col("median_price") / F.col("prev_median"))
             .select("species", "month", "n_prices", "n_sellers", "mean_price", "median_price",
                     "min_price", "max_price", "prev_median", "median_change"))
+
+
+def species_price_by_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking prices of each species per marketplace, to see where a species is sold cheaply.
+
+    Positive, finite prices of cleaned adverts naming the species, re-crawls included.
+    median is exact; price_index is the marketplace's median over the species' median
+    across all marketplaces, so values below 1 mark the cheaper marketplaces.
+    """
+    p = F.col("price_usd")
+    rows = (species_adverts(spark, data_dir)
+            .where(F.col("domain").isNotNull() & (p > 0) & ~F.isnan(p) & (p < F.lit(float("inf"))))
+            .select("species", "domain", "price_usd", "seller"))
+    stats = rows.groupBy("species", "domain").agg(
+        F.count(F.lit(1)).alias("n_prices"), F.count_distinct("seller").alias("n_sellers"),
+        F.avg("price_usd").alias("mean_price"))
+    per_domain = group_medians(rows, ["species", "domain"], "price_usd", "median_price")
+    overall = group_medians(rows, "species", "price_usd", "species_median")
+    return (stats.join(per_domain, ["species", "domain"]).join(overall, "species")
+            .withColumn("price_index", F.col("median_price") / F.col("species_median"))
+            .select("species", "domain", "n_prices", "n_sellers", "mean_price", "median_price",
+                    "species_median", "price_index"))
