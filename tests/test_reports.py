@@ -141,3 +141,43 @@ def test_species_price_by_marketplace(spark, data_dir):
     got = [tuple(round(x, 6) if isinstance(x, float) else x for x in r)
            for r in species.species_price_by_marketplace(spark, data_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_near_duplicate_adverts_within_allowed_error(spark, sf001):
+    import re
+
+    cur = stages.listing_current_state(spark, sf001).select("url", "title").collect()
+    sets = {}
+    for r in cur:
+        words = re.findall(r"\w+", (r.title or "").lower())
+        if len(words) >= 3:
+            sets[r.url] = {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
+    got = {r.url: r.group_id for r in curation.near_duplicate_adverts(spark, sf001).collect()}
+    assert set(got) == set(sets)
+    urls = sorted(sets)
+    parent = {u: u for u in urls}
+
+    def find(u):
+        while parent[u] != u:
+            parent[u] = parent[parent[u]]
+            u = parent[u]
+        return u
+
+    high, high_together = 0, 0
+    for i, a in enumerate(urls):
+        for b in urls[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= 0.5:
+                parent[find(a)] = find(b)
+            if j >= 0.9:
+                high += 1
+                high_together += got[a] == got[b]
+            if j == 1.0:
+                assert got[a] == got[b]
+    assert high_together >= 0.95 * high
+    members = {}
+    for u, g in got.items():
+        members.setdefault(g, []).append(u)
+    for g, us in members.items():
+        assert g == min(us)
+        assert len({find(u) for u in us}) == 1
