@@ -181,3 +181,19 @@ def test_near_duplicate_adverts_within_allowed_error(spark, sf001):
     for g, us in members.items():
         assert g == min(us)
         assert len({find(u) for u in us}) == 1
+
+
+def test_species_seller_concentration(spark, data_dir):
+    counts = {}
+    for r in tagged_rows(spark, data_dir):
+        if r.seller is not None:
+            per = counts.setdefault(r.species, {})
+            per[r.seller] = per.get(r.seller, 0) + 1
+    want = []
+    for s, per in counts.items():
+        n = sum(per.values())
+        want.append((s, n, len(per), round(max(per.values()) / n, 6),
+                     round(sum((c / n) ** 2 for c in per.values()), 6)))
+    got = [tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+           for r in species.species_seller_concentration(spark, data_dir).collect()]
+    assert sorted(got) == sorted(want)

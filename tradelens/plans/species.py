@@ -334,3 +334,22 @@ def species_price_by_marketplace(spark: SparkSession, data_dir: str) -> DataFram
             .withColumn("price_index", F.col("median_price") / F.col("species_median"))
             .select("species", "domain", "n_prices", "n_sellers", "mean_price", "median_price",
                     "species_median", "price_index"))
+
+
+def species_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated the supply of each species is among its sellers.
+
+    Over cleaned adverts naming the species with a non-NULL seller handle (re-crawls
+    count again): n_adverts, n_sellers, top_share (the largest single seller's share) and
+    hhi, the Herfindahl-Hirschman index, the sum of squared seller shares, from 1/n_sellers
+    (even supply) to 1 (one seller). A species supplied by one dominant trader stands out.
+    Adverts are counted per (species, seller) first, so a hot seller is one row per species.
+    """
+    rows = species_adverts(spark, data_dir).where(F.col("seller").isNotNull())
+    per_seller = rows.groupBy("species", "seller").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_seller.groupBy("species").agg(
+        F.sum("n").alias("n_adverts"), F.count(F.lit(1)).alias("n_sellers"),
+        F.max("n").alias("__top"), F.sum(F.col("n") * F.col("n")).alias("__sq"))
+    return agg.select("species", "n_adverts", "n_sellers",
+                      (F.col("__top") / F.col("n_adverts")).alias("top_share"),
+                      (F.col("__sq") / (F.col("n_adverts") * F.col("n_adverts"))).alias("hhi"))
