@@ -153,6 +153,22 @@ def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("consistent", consistent)
 
 
+def label_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the upstream classifier was of each fine label: rows per tenth of confidence.
+
+    Over the crawl without exact copies: label_product lower-cased (NULL a group),
+    score_band the lower edge of the tenth of score_product the row falls in (1.0 joins
+    the top tenth; NULL for a NULL or NaN score), n_rows, and share, the band's part of
+    the label's rows. Labels resting mostly on low bands are the ones worth a review sample.
+    """
+    sp = F.col("score_product")
+    band = F.when(sp.isNotNull() & ~F.isnan(sp), F.least(F.floor(sp * 10), F.lit(9)) / 10.0)
+    rows = distinct_listings(spark, data_dir).select(F.lower("label_product").alias("label_product"),
+                                                    band.alias("score_band"))
+    counts = rows.groupBy("label_product", "score_band").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("label_product")))
+
+
 def quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl batch and column: rows, missing cells and their share."""
     rows = renamed_listings(spark, data_dir)
