@@ -306,9 +306,9 @@ def species_monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame
         F.max("price_usd").alias("max_price"))
     medians = group_medians(rows, ["species", "month"], "price_usd", "median_price")
     monthly = stats.join(medians, ["species", "month"])
-    prev = monthly.select("species", F.add_months("month", 1).alias("month"),
-                          F.col("median_price").alias("prev_median"))
-    return (monthly.join(prev, ["species", "month"], "left")
+    w = Window.partitionBy("species").orderBy("month")
+    prev = F.when(F.lag("month").over(w) == F.add_months("month", -1), F.lag("median_price").over(w))
+    return (monthly.withColumn("prev_median", prev)
             .withColumn("median_change", F.col("median_price") / F.col("prev_median"))
             .select("species", "month", "n_prices", "n_sellers", "mean_price", "median_price",
                     "min_price", "max_price", "prev_median", "median_change"))
