@@ -197,3 +197,36 @@ def test_species_seller_concentration(spark, data_dir):
     got = [tuple(round(x, 6) if isinstance(x, float) else x for x in r)
            for r in species.species_seller_concentration(spark, data_dir).collect()]
     assert sorted(got) == sorted(want)
+
+
+def top_k_brute_force(counts, k):
+    """Per group, the k items with the highest counts, ties by item: (group, rank, item, n)."""
+    out = []
+    groups = {}
+    for (g, item), n in counts.items():
+        groups.setdefault(g, []).append((item, n))
+    for g, items in groups.items():
+        for rank, (item, n) in enumerate(sorted(items, key=lambda x: (-x[1], x[0]))[:k], 1):
+            out.append((g, rank, item, n))
+    return out
+
+
+def test_top_species_per_country(spark, data_dir):
+    counts = {}
+    for r in species.species_adverts(spark, data_dir).select("country", "species").collect():
+        if r.country is not None:
+            counts[(r.country, r.species)] = counts.get((r.country, r.species), 0) + 1
+    got = sorted(tuple(r) for r in species.top_species_per_country(spark, data_dir).collect())
+    assert got == sorted(top_k_brute_force(counts, 3))
+
+
+def test_top_sellers_per_species(spark, data_dir):
+    counts, totals = {}, {}
+    for r in tagged_rows(spark, data_dir):
+        if r.seller is not None:
+            counts[(r.species, r.seller)] = counts.get((r.species, r.seller), 0) + 1
+            totals[r.species] = totals.get(r.species, 0) + 1
+    want = sorted((g, rank, item, n, round(n / totals[g], 6)) for g, rank, item, n in top_k_brute_force(counts, 5))
+    got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                 for r in species.top_sellers_per_species(spark, data_dir).collect())
+    assert got == want

@@ -44,10 +44,26 @@ def species_listing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.min("__p").alias("min_price"), F.max("__p").alias("max_price")))
 
 
+# Sub-groups a large group is split into before the final top-k ranking.
+TOP_K_SALT_BUCKETS = 64
+
+
 def _top_k(counts: DataFrame, group: str, item: str, n_col: str, k: int) -> DataFrame:
-    """Rank items within each group by count descending, ties by item; keep rank <= k."""
-    w = Window.partitionBy(group).orderBy(F.desc(n_col), F.asc(item))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    """Rank items within each group by count descending, ties by item; keep rank <= k.
+
+    A group with very many items (a hot species has a seller list that grows with the
+    crawl) is first cut into sub-groups by a hash of the item; each keeps its own k best,
+    and only those candidates (at most k * TOP_K_SALT_BUCKETS per group) meet in the final
+    ranking, so no task sorts a whole group. Every overall top-k row is top-k in its
+    sub-group, so the result is exact.
+    """
+    order = [F.desc(n_col), F.asc(item)]
+    salted = counts.withColumn("__salt", F.pmod(F.xxhash64(F.col(item)), F.lit(TOP_K_SALT_BUCKETS)))
+    local = Window.partitionBy(group, "__salt").orderBy(*order)
+    candidates = (salted.withColumn("__r", F.row_number().over(local)).where(F.col("__r") <= k)
+                  .drop("__salt", "__r"))
+    w = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def top_species_per_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -62,10 +78,10 @@ def top_sellers_per_species(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """The k sellers with most adverts naming each species, with their share of it."""
     rows = species_adverts(spark, data_dir).where(F.col("seller").isNotNull())
     counts = rows.groupBy("species", "seller").agg(F.count(F.lit(1)).alias("n_adverts"))
-    w = Window.partitionBy("species")
-    with_share = counts.withColumn("share", F.col("n_adverts") / F.sum("n_adverts").over(w))
-    return _top_k(with_share, "species", "seller", "n_adverts", k).select(
-        "species", "rank", "seller", "n_adverts", "share")
+    # Totals are a grouped sum (partial aggregation), joined only to the k kept rows.
+    totals = counts.groupBy("species").agg(F.sum("n_adverts").alias("__total"))
+    return (_top_k(counts, "species", "seller", "n_adverts", k).join(totals, "species")
+            .select("species", "rank", "seller", "n_adverts", (F.col("n_adverts") / F.col("__total")).alias("share")))
 
 
 def seller_species_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
