@@ -230,3 +230,52 @@ def test_top_sellers_per_species(spark, data_dir):
     got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
                  for r in species.top_sellers_per_species(spark, data_dir).collect())
     assert got == want
+
+
+def test_species_first_seen_and_rolling_counts(spark, data_dir):
+    rows = [r for r in tagged_rows(spark, data_dir) if r.ts is not None]
+    first, days = {}, {}
+    for r in rows:
+        if r.species not in first or (r.ts, r.id) < first[r.species][:2]:
+            first[r.species] = (r.ts, r.id, r.domain, r.url)
+        per_day = days.setdefault(r.species, {})
+        per_day[r.ts.date()] = per_day.get(r.ts.date(), 0) + 1
+    last = {}
+    for r in rows:
+        last[r.species] = max(last.get(r.species, r.ts), r.ts)
+    want = sorted((s, ts, last[s], dom, url, len(days[s])) for s, (ts, _, dom, url) in first.items())
+    assert sorted(tuple(r) for r in species.species_first_seen(spark, data_dir).collect()) == want
+    want = sorted((s, d, n, sum(c for e, c in per.items() if 0 <= (d - e).days <= 6))
+                  for s, per in days.items() for d, n in per.items())
+    assert sorted(tuple(r) for r in species.rolling_species_counts(spark, data_dir).collect()) == want
+
+
+def test_seller_clusters_match_union_find(spark, data_dir):
+    import re
+
+    parent = {}
+
+    def find(u):
+        while parent[u] != u:
+            parent[u] = parent[parent[u]]
+            u = parent[u]
+        return u
+
+    by_title = {}
+    for r in stages.ingest_listings(spark, data_dir).select("seller", "title").collect():
+        key = r.seller.strip().lower() if r.seller is not None else ""
+        if not key:
+            continue
+        parent.setdefault(key, key)
+        t = re.sub(r"\s+", " ", r.title).strip().lower() if r.title is not None else ""
+        if t and t != "none" and len(t) >= 30:
+            by_title.setdefault(t, []).append(key)
+    for keys in by_title.values():
+        for k in keys[1:]:
+            parent[find(k)] = find(keys[0])
+    members = {}
+    for k in parent:
+        members.setdefault(find(k), []).append(k)
+    want = sorted((k, min(ms), len(ms)) for ms in members.values() for k in ms)
+    got = sorted(tuple(r) for r in sellers.seller_clusters(spark, data_dir).collect())
+    assert got == want
