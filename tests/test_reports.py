@@ -279,3 +279,56 @@ def test_seller_clusters_match_union_find(spark, data_dir):
     want = sorted((k, min(ms), len(ms)) for ms in members.values() for k in ms)
     got = sorted(tuple(r) for r in sellers.seller_clusters(spark, data_dir).collect())
     assert got == want
+
+
+def test_species_listing_stats(spark, data_dir):
+    per = {}
+    for r in stages.tag_listings(spark, data_dir).select("gbif_common_name", "seller", "domain", "price_usd").collect():
+        if r.gbif_common_name is None:
+            continue
+        rec = per.setdefault(r.gbif_common_name.lower(), [0, set(), set(), []])
+        rec[0] += 1
+        if r.seller is not None:
+            rec[1].add(r.seller)
+        if r.domain is not None:
+            rec[2].add(r.domain)
+        if r.price_usd is not None and r.price_usd == r.price_usd:
+            rec[3].append(r.price_usd)
+    want = sorted((t, n, len(s), len(d), round(sum(p) / len(p), 6) if p else None,
+                   round(min(p), 6) if p else None, round(max(p), 6) if p else None)
+                  for t, (n, s, d, p) in per.items())
+    got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                 for r in species.species_listing_stats(spark, data_dir).collect())
+    assert got == want
+
+
+def test_seller_species_breadth(spark, data_dir):
+    rows = stages.tagged_species(spark, data_dir).select("seller", "species").collect()
+    per = {}
+    for r in rows:
+        if r.seller is None:
+            continue
+        rec = per.setdefault(r.seller, [0, {}])
+        rec[0] += 1
+        if r.species is not None:
+            rec[1][r.species] = rec[1].get(r.species, 0) + 1
+    want = []
+    for s, (n, sp) in per.items():
+        top = min(sp.items(), key=lambda x: (-x[1], x[0]))[0] if sp else None
+        want.append((s, n, sum(sp.values()), len(sp), top))
+    got = sorted(tuple(r) for r in species.seller_species_breadth(spark, data_dir).collect())
+    assert got == sorted(want)
+
+
+def test_untagged_share_by_domain(spark, data_dir):
+    per = {}
+    for r in stages.tag_listings(spark, data_dir).select("domain", "title", "gbif_common_name").collect():
+        rec = per.setdefault(r.domain, [0, 0, 0])
+        rec[0] += 1
+        rec[1] += r.gbif_common_name is None
+        t = r.title
+        rec[2] += t is None or t == "" or t.strip().lower() in ("none", "null")
+    want = sorted((d, n, u, z, round(u / n, 6)) for d, (n, u, z) in per.items())
+    got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
+                 for r in species.untagged_share_by_domain(spark, data_dir).collect())
+    assert got == want
