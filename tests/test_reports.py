@@ -332,3 +332,44 @@ def test_untagged_share_by_domain(spark, data_dir):
     got = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r)
                  for r in species.untagged_share_by_domain(spark, data_dir).collect())
     assert got == want
+
+
+def test_species_use_exposure(spark, data_dir):
+    uses = {}
+    for r in stages.build_catalogue(spark, data_dir).select(
+            "gbif_common_name", "main_category", "standardized_use_type").collect():
+        if r.gbif_common_name is not None:
+            uses.setdefault(r.gbif_common_name.lower(), set()).add((r.main_category, r.standardized_use_type))
+    out = {}
+    for r in species.species_adverts(spark, data_dir).select("id", "species", "seller").collect():
+        for u in uses.get(r.species, ()):
+            rec = out.setdefault(u, [set(), set(), set()])
+            rec[0].add(r.id)
+            rec[1].add(r.species)
+            if r.seller is not None:
+                rec[2].add(r.seller)
+    want = sorted(((m, t, len(a), len(s), len(x)) for (m, t), (a, s, x) in out.items()), key=repr)
+    got = sorted((tuple(r) for r in species.species_use_exposure(spark, data_dir).collect()), key=repr)
+    assert got == want
+
+
+def test_tagged_species_without_uses(spark, data_dir):
+    english = stages.english_common_names(spark, data_dir).collect()
+    keys = {}
+    for r in english:
+        if r.gbif_common_name is not None:
+            keys.setdefault(r.gbif_common_name.lower(), set()).add(r.gbif_id)
+    used = {r.gbif_id for r in stages.source(spark, data_dir, "taxon_uses").select("gbif_id").collect()
+            if r.gbif_id is not None}
+    out = {}
+    for r in species.species_adverts(spark, data_dir).select("species", "seller").collect():
+        ks = {k for k in keys.get(r.species, set()) if k is not None}
+        if ks & used:
+            continue
+        rec = out.setdefault(r.species, [len(ks), 0, set()])
+        rec[1] += 1
+        if r.seller is not None:
+            rec[2].add(r.seller)
+    want = sorted((s, k, n, len(x)) for s, (k, n, x) in out.items())
+    got = sorted(tuple(r) for r in species.tagged_species_without_uses(spark, data_dir).collect())
+    assert got == want
