@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tradelens.operators.tagging import first_mentions
 from tradelens.plans import curation, sellers, species, stages
 
 
@@ -373,3 +374,23 @@ def test_tagged_species_without_uses(spark, data_dir):
     want = sorted((s, k, n, len(x)) for s, (k, n, x) in out.items())
     got = sorted(tuple(r) for r in species.tagged_species_without_uses(spark, data_dir).collect())
     assert got == want
+
+
+def test_title_word_frequency(spark, data_dir):
+    import re
+
+    cur = stages.listing_current_state(spark, data_dir).select("url", "title")
+    tagged_titles = {r.title for r in
+                     first_mentions(cur, "title", stages.term_dictionary(spark, data_dir), "tag").collect()}
+    per = {}
+    for r in cur.collect():
+        words = re.findall(r"[^\W]+", (r.title or "").lower())
+        for w in words:
+            rec = per.setdefault(w, [0, set(), set()])
+            rec[0] += 1
+            rec[1].add(r.url)
+            if r.title not in tagged_titles:
+                rec[2].add(r.url)
+    want = sorted((w, n, len(a), len(u)) for w, (n, a, u) in per.items())
+    got = sorted(tuple(r) for r in species.title_word_frequency(spark, data_dir).collect())
+    assert got == want
