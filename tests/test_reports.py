@@ -4,7 +4,9 @@ import statistics
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tradelens.functions.columns import utc_time
 from tradelens.operators.tagging import first_mentions
 from tradelens.plans import curation, sellers, species, stages
 
@@ -394,3 +396,46 @@ def test_title_word_frequency(spark, data_dir):
     want = sorted((w, n, len(a), len(u)) for w, (n, a, u) in per.items())
     got = sorted(tuple(r) for r in species.title_word_frequency(spark, data_dir).collect())
     assert got == want
+
+
+def test_species_price_quantiles_within_rank_error(spark, data_dir):
+    prices = {}
+    for r in tagged_rows(spark, data_dir):
+        p = r.price_usd
+        if p is not None and p == p and p > 0:
+            prices.setdefault(r.species, []).append(p)
+    got = {r.species: r for r in species.species_price_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(prices)
+    for s, ps in prices.items():
+        ps.sort()
+        n = len(ps)
+        row = got[s]
+        assert row.n_prices == n
+        for q, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.9, row.p90)):
+            ranks = [i + 1 for i, x in enumerate(ps) if x == v]
+            assert ranks, (s, q, v)
+            # Ranks are 1-based; one rank of slack covers the rounding of q * n.
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (s, q, v)
+
+
+def test_approx_distinct_sellers_within_error(spark, data_dir):
+    cells = {}
+    rows = stages.ingest_listings(spark, data_dir).select(
+        "domain", "seller", utc_time(F.col("retrieved")).alias("ts")).collect()
+    for r in rows:
+        if r.seller is None:
+            continue
+        day = r.ts.date() if r.ts is not None else None
+        cells.setdefault((r.domain, day, False), set()).add(r.seller)
+        cells.setdefault((r.domain, None, True), set()).add(r.seller)
+    got = {(r.domain, r.day, r.all_days): r.n_sellers
+           for r in sellers.approx_distinct_sellers(spark, data_dir).collect()}
+    for key, exact in cells.items():
+        n = len(exact)
+        est = got[key]
+        if n == 1:
+            assert est == 1
+        elif n > 1000:
+            assert abs(est - n) <= 0.05 * n
+        else:
+            assert abs(est - n) <= 50
