@@ -1,4 +1,4 @@
-"""Connected components of a bipartite graph, by distributed min-label propagation."""
+"""Connected components of large graphs, by alternating star contractions."""
 
 from __future__ import annotations
 
@@ -9,32 +9,54 @@ from tradelens.functions.columns import quoted
 from tradelens.workspace import shared_folder
 
 
-def bipartite_components(edges: DataFrame, node_col: str, via_col: str,
-                         max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every neighbour larger than a node to the smallest member of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a != b").distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie a node and its smaller neighbours to the smallest of them; needs a > b in every edge."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame, a_col: str = "a", b_col: str = "b") -> DataFrame:
+    """(node, component): each node of an edge with the smallest node it is connected to.
+
+    Every round ties neighbourhoods to their smallest node, from above and then from below,
+    so path lengths shrink by a constant factor and the number of rounds grows with the
+    logarithm of the longest path. Rounds end only when no edge changes. All steps are grouped
+    minima and joins, which Spark can split when one node has very many edges. Each round's
+    edges are checkpointed into spark.checkpoint.dir. Edges with a NULL end are ignored; a node
+    linked only to itself is its own component.
+    """
+    shared_folder(edges.sparkSession)
+    edges = edges.select(quoted(a_col).alias("x"), quoted(b_col).alias("y")).where("x is not null and y is not null")
+    pairs = edges.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().checkpoint()
+    stars, before = pairs.where("a != b"), None
+    while (now := _signature(stars)) != before and now[0]:
+        stars, before = _small_star(_large_star(stars)).checkpoint(), now
+    roots = pairs.select(F.col("b").alias("node")).distinct().join(stars.select(F.col("a").alias("node")), "node", "left_anti")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
+def bipartite_components(edges: DataFrame, node_col: str, via_col: str) -> DataFrame:
     """(node, component) where component is the smallest node linked to it through shared vias.
 
     Two nodes are linked when they share a via value; components are the transitive
-    closure. Instead of forming every pair of nodes per via (quadratic in hot vias), labels
-    flow node -> via -> node: each via takes the smallest label of its nodes, each node the
-    smallest label of its vias, until nothing changes. Every step is a grouped minimum with
-    partial aggregation, so a via shared by very many nodes stays cheap. Each round's labels
-    are checkpointed into spark.checkpoint.dir, which cuts the lineage and survives the loss
-    of an executor.
+    closure. Each node is tied to the smallest node of its vias only, so a via shared by very
+    many nodes never forms pairs. Rows with a NULL node or via are ignored.
     """
-    shared_folder(edges.sparkSession)
     e = (edges.select(quoted(node_col).alias("node"), quoted(via_col).alias("via"))
-         .where(F.col("node").isNotNull() & F.col("via").isNotNull()).distinct())
-    e = e.checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        via_label = e.join(labels, "node").groupBy("via").agg(F.min("label").alias("vlabel"))
-        proposed = (e.join(via_label, "via").groupBy("node").agg(F.min("vlabel").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        n_changed = updated.where("changed").count()
-        labels = updated.drop("changed")
-        if n_changed == 0:
-            break
-    return labels.withColumnsRenamed({"node": node_col, "label": "component"})
+         .where("node is not null and via is not null").distinct())
+    hubs = e.groupBy("via").agg(F.min("node").alias("hub"))
+    return connected_components(e.join(hubs, "via"), "node", "hub").withColumnRenamed("node", node_col)
