@@ -85,7 +85,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, id_co
              .groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint())
     framed = F.concat(F.lit("<"), "term", F.lit(">"))
     grams = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(framed) - (k - 1))),
-                                            lambda i, k=k: F.substring(framed, i, k)) for k in GRAM_LENGTHS]))
+                                            lambda i: F.substring(framed, i, k)) for k in GRAM_LENGTHS]))
     return Model(languages, _most_frequent(words, languages, MODEL_WORDS),
                  _most_frequent(words.select("lang", "n", F.explode(grams).alias("term")), languages, MODEL_GRAMS))
 

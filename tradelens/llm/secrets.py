@@ -89,6 +89,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and a digest for the three basic kinds, and all spans."""
     found = secret_spans(read(spark, data_dir, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))
