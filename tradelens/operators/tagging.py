@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.columns import NON_WORD_CHAR, WORD_CHAR, quoted
 
-# Zero-width split points where a word character meets a non-word one.
-SEGMENT_SPLIT = f"(?<={WORD_CHAR})(?={NON_WORD_CHAR})|(?<={NON_WORD_CHAR})(?={WORD_CHAR})"
+# Matching runs, not the places between them, also keeps characters outside the basic plane whole.
+SEGMENT = f"{WORD_CHAR}+|{NON_WORD_CHAR}+"
 
 
 def segments(c):
     """Array of alternating word and non-word runs of a text."""
-    return F.split(c, SEGMENT_SPLIT)
+    return F.regexp_extract_all(c, F.lit(SEGMENT), F.lit(0))
 
 
 def _is_word_segment(idx):

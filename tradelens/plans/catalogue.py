@@ -12,7 +12,7 @@ from tradelens.operators.combine import join_suffixed, union_by_name
 from tradelens.operators.merge import merge_snapshot
 from tradelens.plans.stages import build_catalogue, english_common_names, english_names, source
 from tradelens.sources.files import read_csv, write_csv, write_parquet
-from tradelens.workspace import stage_path
+from tradelens.workspace import stage_path, state_path
 
 
 def catalogue_use_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def refresh_use_table(spark: SparkSession, table: str, delivery: DataFrame) -> D
 
 def catalogue_refresh_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge taxon_uses, as the latest full delivery, into the stored use table."""
-    table = table or stage_path(spark, data_dir, "use_table")
+    table = table or state_path(spark, data_dir, "use_table")
     return refresh_use_table(spark, table, source(spark, data_dir, "taxon_uses"))
 
 

@@ -99,7 +99,7 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
 
 # CSV options that make a write and read round trip exact: quoted fields with escaped
 # quotes, white space kept, values spanning lines, and '' distinct from NULL. NULL is
-# written as the marker \N; a text value equal to that marker reads back as NULL.
+# written as the marker \N; a text equal to that marker could not be told from NULL and fails.
 CSV_NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -125,7 +125,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of CSV parts with a header row; NULL is written as CSV_NULL_MARKER."""
     save_mode = _should_write(df.sparkSession, path, mode)
     if save_mode is not None:
-        df.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
+        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        checked = df.withColumns({c: F.when(quoted(c) == CSV_NULL_MARKER, F.raise_error(F.lit(f"{c} holds the text {CSV_NULL_MARKER}, the NULL marker")))
+                                  .otherwise(quoted(c)) for c in texts})
+        checked.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,

@@ -25,8 +25,8 @@ from tradelens.operators.tagging import extract_first_term
 from tradelens.operators.versions import latest_per_key
 from tradelens.plans.adverts import validation_reasons
 from tradelens.plans.stages import term_dictionary
-from tradelens.sources.files import _hadoop_path, path_exists, read_parquet
-from tradelens.workspace import stage_path, table_path
+from tradelens.sources.files import _hadoop_path
+from tradelens.workspace import state_path, table_path
 
 BATCH_COL = "batch_id"
 
@@ -55,12 +55,18 @@ def _batch_path(folder: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """Union of all batch folders under folder (empty table of schema if there are none)."""
-    if not path_exists(spark, folder):
+    """Union of the completed batch folders under folder (empty table of schema if there are none).
+
+    What an interrupted write left behind is ignored until the batch is replayed.
+    """
+    pattern, fs = _hadoop_path(spark, f"{folder}/{BATCH_COL}=*/_SUCCESS")
+    done = [str(status.getPath().getParent()) for status in fs.globStatus(pattern) or []]
+    if not done:
         if schema is None:
             raise FileNotFoundError(folder)
         return spark.createDataFrame([], schema + f", {BATCH_COL} int")
-    return read_parquet(spark, folder)
+    reader = spark.read.option("basePath", folder)
+    return (reader if schema is None else reader.schema(schema)).parquet(*done)
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -89,7 +95,7 @@ def ingest_stream(spark: SparkSession, source: str, out: str) -> None:
 def stream_ingest_listings(spark: SparkSession, data_dir: str, source: str | None = None,
                            out: str | None = None) -> DataFrame:
     """Stream the crawl into the append-only ingest table and return it (one row per id)."""
-    out = out or stage_path(spark, data_dir, "stream_ingest")
+    out = out or state_path(spark, data_dir, "stream_ingest")
     ingest_stream(spark, source or table_path(data_dir, "listings"), out)
     return read_batches(spark, f"{out}/table").drop(BATCH_COL)
 
@@ -122,7 +128,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str, source: str | No
                             out: str | None = None) -> DataFrame:
     """Live current-state table of adverts keyed by url, after streaming the whole crawl."""
     source = source or table_path(data_dir, "listings")
-    out = out or stage_path(spark, data_dir, "stream_current")
+    out = out or state_path(spark, data_dir, "stream_current")
     current_state_stream(spark, source, out)
     columns = sanitize_columns(spark.read.parquet(source)).columns
     return read_current_state(spark, out, columns)
@@ -130,6 +136,9 @@ def stream_current_listings(spark: SparkSession, data_dir: str, source: str | No
 
 # ---------------------------------------------------------------- hourly counts
 
+FACTS = "domain string, id bigint, url string, animal boolean, hour_start timestamp, hour string"
+
+
 def hourly_counts_stream(spark: SparkSession, source: str, out: str) -> None:
     """Maintain per-marketplace hourly counts; late rows update their own hour.
 
@@ -145,24 +154,19 @@ def hourly_counts_stream(spark: SparkSession, source: str, out: str) -> None:
                               F.date_trunc("hour", utc_time(F.col("retrieved"))).alias("hour_start"))
                  .where(F.col("hour_start").isNotNull()).persist())
         cells = facts.select("domain", "hour_start").distinct()
-        earlier = None
-        if path_exists(spark, f"{out}/facts"):
-            earlier = (read_parquet(spark, f"{out}/facts").where(F.col(BATCH_COL) < batch_id)
-                       .drop(BATCH_COL))
+        hours = [row[0] for row in facts.select(F.date_format("hour_start", "yyyy-MM-dd-HH")).distinct().collect()]
+        # Only the batch's own hours are read back.
+        earlier = (read_batches(spark, f"{out}/facts", FACTS).where((F.col(BATCH_COL) < batch_id) & F.col("hour").isin(hours))
+                   .drop(BATCH_COL))
         (facts.withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
          .write.mode("overwrite").partitionBy("hour").parquet(_batch_path(f"{out}/facts", batch_id)))
-        touched = facts if earlier is None else earlier.join(cells, ["domain", "hour_start"], "left_semi") \
-            .select(*facts.columns).unionByName(facts)
+        touched = earlier.join(cells, ["domain", "hour_start"], "left_semi").select(*facts.columns).unionByName(facts)
         counts = touched.groupBy("domain", "hour_start").agg(
             F.count_distinct("id").alias("n_rows"), F.count_distinct("url").alias("n_urls"),
             F.count_distinct(F.when(F.col("animal"), F.col("id"))).alias("n_animal"))
         counts.write.mode("overwrite").parquet(_batch_path(f"{out}/counts", batch_id))
-        if earlier is None:
-            n_late = spark.createDataFrame([(0,)], "n_late bigint")
-        else:
-            reported = earlier.select("domain", "hour_start").distinct()
-            n_late = facts.join(reported, ["domain", "hour_start"], "left_semi").agg(
-                F.count(F.lit(1)).alias("n_late"))
+        reported = earlier.select("domain", "hour_start").distinct()
+        n_late = facts.join(reported, ["domain", "hour_start"], "left_semi").agg(F.count(F.lit(1)).alias("n_late"))
         n_late.write.mode("overwrite").parquet(_batch_path(f"{out}/late", batch_id))
         facts.unpersist()
 
@@ -180,7 +184,7 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_hourly_domain_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                                 out: str | None = None) -> DataFrame:
     """Hourly crawl volume per marketplace after streaming the whole crawl."""
-    out = out or stage_path(spark, data_dir, "stream_hourly")
+    out = out or state_path(spark, data_dir, "stream_hourly")
     hourly_counts_stream(spark, source or table_path(data_dir, "listings"), out)
     return read_hourly_counts(spark, out)
 
@@ -192,9 +196,11 @@ def tag_stream(spark: SparkSession, source: str, dictionary: DataFrame, out: str
     stream = listing_stream(spark, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # matching reads the titles more than once
         tagged = extract_first_term(batch, "title", dictionary, "gbif_common_name")
         (tagged.select("id", "url", "retrieved", "domain", "seller", "gbif_common_name")
          .write.mode("overwrite").parquet(_batch_path(f"{out}/tagged", batch_id)))
+        batch.unpersist()
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
 
@@ -202,7 +208,7 @@ def tag_stream(spark: SparkSession, source: str, dictionary: DataFrame, out: str
 def stream_tag_listings(spark: SparkSession, data_dir: str, source: str | None = None,
                         out: str | None = None) -> DataFrame:
     """Adverts tagged with species names as they arrive, after streaming the whole crawl."""
-    out = out or stage_path(spark, data_dir, "stream_tag")
+    out = out or state_path(spark, data_dir, "stream_tag")
     dictionary = term_dictionary(spark, data_dir)
     tag_stream(spark, source or table_path(data_dir, "listings"), dictionary, out)
     return read_batches(spark, f"{out}/tagged").drop(BATCH_COL)
@@ -256,9 +262,9 @@ def seller_alert_stream(spark: SparkSession, source: str, out: str,
 
 
 def _emit_alerts(spark: SparkSession, out: str, batch_id: int, delay_seconds: int | None) -> None:
-    stamps = read_batches(spark, f"{out}/stamps").where(F.col(BATCH_COL) <= batch_id)
-    emitted = read_batches(spark, f"{out}/alerts", "seller string, alert_time timestamp, n_in_window bigint") \
-        .where(F.col(BATCH_COL) < batch_id)
+    stamps = read_batches(spark, f"{out}/stamps", STAMPS)
+    # A replayed batch writes its own alerts anew; those of all others, earlier flushes included, stand.
+    emitted = read_batches(spark, f"{out}/alerts", ALERTS).where(F.col(BATCH_COL) != batch_id)
     open_stamps = stamps.join(emitted.select("seller"), "seller", "left_anti")
     found = alert_candidates(open_stamps)
     if delay_seconds is not None:
@@ -270,18 +276,27 @@ def _emit_alerts(spark: SparkSession, out: str, batch_id: int, delay_seconds: in
 FINAL_BATCH = 2**31 - 1
 
 
+STAMPS = "seller string, ts timestamp, n bigint"
+ALERTS = "seller string, alert_time timestamp, n_in_window bigint"
+
+
 def flush_alerts(spark: SparkSession, out: str) -> None:
-    """Emit every remaining alert, for a finished input."""
-    _emit_alerts(spark, out, FINAL_BATCH, None)
+    """Emit every remaining alert, for a finished input; each flush writes a folder of its own."""
+    pattern, fs = _hadoop_path(spark, f"{out}/alerts/{BATCH_COL}={FINAL_BATCH // 10**6}*/_SUCCESS")
+    _emit_alerts(spark, out, FINAL_BATCH - len(fs.globStatus(pattern) or []), None)
 
 
 def stream_seller_alerts(spark: SparkSession, data_dir: str, source: str | None = None,
                          out: str | None = None) -> DataFrame:
-    """Seller alerts after streaming the whole crawl and flushing the pending ones."""
-    out = out or stage_path(spark, data_dir, "stream_alerts")
+    """Seller alerts after streaming the whole crawl and flushing the pending ones.
+
+    The table follows from all rows seen, whatever order they came in; out/alerts is the log of
+    what was emitted, once per seller, as it was known then.
+    """
+    out = out or state_path(spark, data_dir, "stream_alerts")
     seller_alert_stream(spark, source or table_path(data_dir, "listings"), out)
     flush_alerts(spark, out)
-    return read_batches(spark, f"{out}/alerts").drop(BATCH_COL)
+    return alert_candidates(read_batches(spark, f"{out}/stamps", STAMPS))
 
 
 # ---------------------------------------------------------------- species first seen
@@ -291,6 +306,7 @@ def species_first_seen_stream(spark: SparkSession, source: str, dictionary: Data
     stream = listing_stream(spark, source).where(F.col("label_product").isin(*ANIMAL_LABELS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         tagged = (extract_first_term(batch, "title", dictionary, "tag")
                   .select(F.lower("tag").alias("species"), utc_time(F.col("retrieved")).alias("first_seen"),
                           "id", "url", "domain", "seller")
@@ -310,6 +326,7 @@ def species_first_seen_stream(spark: SparkSession, source: str, dictionary: Data
          .withColumn("kind", F.when(new, "first").otherwise("correction"))
          .drop("__t", "__i")
          .write.mode("overwrite").parquet(_batch_path(f"{out}/alerts", batch_id)))
+        batch.unpersist()
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
 
@@ -317,7 +334,7 @@ def species_first_seen_stream(spark: SparkSession, source: str, dictionary: Data
 def stream_species_first_seen(spark: SparkSession, data_dir: str, source: str | None = None,
                               out: str | None = None) -> DataFrame:
     """First appearance of each species name, after streaming the whole crawl."""
-    out = out or stage_path(spark, data_dir, "stream_species")
+    out = out or state_path(spark, data_dir, "stream_species")
     species_first_seen_stream(spark, source or table_path(data_dir, "listings"),
                               term_dictionary(spark, data_dir), out)
     alerts = read_batches(spark, f"{out}/alerts").drop(BATCH_COL)

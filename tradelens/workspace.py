@@ -9,6 +9,7 @@ that run without one (tests, a laptop) set it when they build the session.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,35 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _named(spark: SparkSession, content: str, name: str) -> str:
+    return f"{shared_folder(spark)}/tradelens/{hashlib.sha1(content.encode('utf-8')).hexdigest()[:16]}/{name}"
+
+
+def input_files(spark: SparkSession, data_dir: str) -> str:
+    """Path, size and modification time of everything under data_dir, one request per level."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(data_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, pattern = [], data_dir.rstrip("/")
+    while True:
+        pattern += "/*"
+        level = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
+        if level is None or len(level) == 0:
+            return "\n".join(found)
+        found.append(re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(level)))
+
+
 def stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of a named stage derived from the tables in data_dir."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/tradelens/{digest}/{name}"
+    """Folder of a named stage derived from the tables in data_dir.
+
+    The folder depends on the files that are there, so a stage stored before a new crawl file
+    arrived, or before a file was replaced, is never taken for the current one.
+    """
+    return _named(spark, f"{data_dir.rstrip('/')}\n{input_files(spark, data_dir)}", name)
+
+
+def state_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a table or checkpoint that lives on while files arrive in data_dir."""
+    return _named(spark, data_dir.rstrip("/"), name)
 
 
 def table_path(data_dir: str, table: str) -> str:
