@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.common import keep, read
 from tradelens.llm.tokens import digest, encoder
-from tradelens.workspace import stage_path
+from tradelens.workspace import state_path
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
@@ -66,5 +66,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str,
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context of 1,024 tokens."""
     counts = count_tokens(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
-                          stage_path(spark, data_dir, "token-counts"))
+                          state_path(spark, data_dir, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
