@@ -172,7 +172,7 @@ def test_merge_snapshot_counts_and_rerun(spark, scratch):
     assert sorted(out.collect()) == sorted(new.collect())
     merge_snapshot(spark, table, new, ["k"])
     counts = [(r["inserted"], r["updated"], r["removed"]) for r in merge_counts(spark, table).collect()]
-    assert counts == [(1, 1, 1)]
+    assert counts == [(3, 0, 0), (1, 1, 1)]  # the first merge inserts everything
 
 
 def test_union_and_suffixed_join(spark):
