@@ -13,7 +13,7 @@ each language. All documents are then scored, over their whole texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,35 +36,47 @@ MEMO_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class Terms(NamedTuple):
+    """The row of each term in a table of log probabilities with one column for each language."""
+
+    rows: dict[str, int]
+    logs: np.ndarray
+
+
 class Model(NamedTuple):
-    """Languages, and the log probability of each language (a row each) by word and by n-gram."""
+    """Languages, and how likely each one is by word and by n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: Terms
+    grams: Terms
+
+
+def _normalized(logs: np.ndarray) -> np.ndarray:
+    """Log weights shifted so that the probabilities in each row sum up to one."""
+    logs = logs - logs.max(axis=1, keepdims=True)
+    return logs - np.log(np.exp(logs).sum(axis=1, keepdims=True))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        counts: Counter = Counter()
+        counts: defaultdict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-            counts.update((lang, w) for w in _WORD.findall(text.lower()))
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
-                                          pa.array(counts.values(), pa.int64())], ["lang", "term", "n"])
+            counts[lang].update(_WORD.findall(text.lower()))
+        for lang, found in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["lang", "term", "n"])
 
 
-def _most_frequent(counts: DataFrame, languages: list[str], limit: int) -> dict[str, np.ndarray]:
+def _most_frequent(counts: DataFrame, languages: list[str], limit: int) -> Terms:
     """Log probability of each language by term, for the `limit` most frequent terms."""
     per_language = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}")
                     for i, lang in enumerate(languages)]
     rows = (counts.groupBy("term").agg(F.sum("n").alias("n"), *per_language)
             .orderBy(F.desc("n"), "term").limit(limit).collect())
     if not rows:
-        return {}
+        return Terms({}, np.zeros((0, len(languages))))
     table = np.array([r[2:] for r in rows], float) + SMOOTHING
-    logs = np.log(table / table.sum(axis=0))
-    logs -= np.log(np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1, keepdims=True)) + logs.max(axis=1, keepdims=True)
-    return {r["term"]: row for r, row in zip(rows, logs)}
+    return Terms({r["term"]: i for i, r in enumerate(rows)}, _normalized(np.log(table / table.sum(axis=0))))
 
 
 def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, id_col: str = "doc_id",
@@ -78,7 +90,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, id_co
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], {}, {})
+        return Model([], Terms({}, np.zeros((0, 0))), Terms({}, np.zeros((0, 0))))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))])
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     words = (sample.select("lang", "text").mapInArrow(_count_words, "lang string, term string, n bigint")
@@ -94,18 +106,11 @@ class Scorer:
     """Scores texts with a model, remembering the words it has met."""
 
     def __init__(self, model: Model):
-        self.model, self.places, self.scores = model, {}, np.zeros((MEMO_WORDS, len(model.languages)))
+        self.model, self.places, self.logs = model, {}, np.zeros((MEMO_WORDS, len(model.languages)))
 
     def word(self, word: str) -> np.ndarray:
-        if word in self.model.words:
-            return self.model.words[word]
-        framed = f"<{word}>"
-        for k in GRAM_LENGTHS:
-            known = [self.model.grams[g] for i in range(len(framed) - k + 1) if (g := framed[i:i + k]) in self.model.grams]
-            if known:
-                total = np.sum(known, axis=0) / k  # neighbouring n-grams share their characters
-                return total - total.max() - np.log(np.exp(total - total.max()).sum())
-        return np.full(len(self.model.languages), -np.log(len(self.model.languages)))
+        """Log probability of each language, given one word."""
+        return self.logs[self._places([word])[0]]
 
     def text(self, text: str | None) -> tuple[str, float]:
         """The language of a text, and the mean probability of that language over its words."""
@@ -114,8 +119,7 @@ class Scorer:
             return UNKNOWN, 0.0
         total, mass = np.zeros(len(self.model.languages)), np.zeros(len(self.model.languages))
         for i in range(0, len(words), 10_000):
-            places = self._places(words[i:i + 10_000])
-            logs = self.scores[places]
+            logs = self.logs[self._places(words[i:i + 10_000])]
             total += logs.sum(axis=0)
             mass += np.exp(logs).sum(axis=0)
         best = int(total.argmax())
@@ -126,13 +130,40 @@ class Scorer:
         if None in found:
             if len(self.places) + len(words) > MEMO_WORDS:
                 self.places.clear()
-            for word in words:
-                if word not in self.places:
-                    self.scores[len(self.places)] = self.word(word)
-                    self.places[word] = len(self.places)
+            self._learn([w for w in dict.fromkeys(words) if w not in self.places])
             found = [self.places[w] for w in words]
         return found
 
+    def _learn(self, words: list[str]) -> None:
+        """Score new words together: by their own frequency, else by their longest known n-grams."""
+        logs = np.zeros((len(words), len(self.model.languages)))
+        known, known_rows = [], []
+        backed, starts, lengths, gram_rows = [], [], [], []
+        for i, word in enumerate(words):
+            if (row := self.model.words.rows.get(word)) is not None:
+                known.append(i)
+                known_rows.append(row)
+            elif grams := self._longest_grams(word):
+                backed.append(i)
+                starts.append(len(gram_rows))
+                lengths.append(grams[0])
+                gram_rows += grams[1]
+        logs[known] = self.model.words.logs[known_rows]
+        if backed:  # neighbouring n-grams share their characters, hence the division
+            logs[backed] = np.add.reduceat(self.model.grams.logs[gram_rows], starts) / np.array(lengths)[:, None]
+        first = len(self.places)
+        self.logs[first:first + len(words)] = _normalized(logs)
+        self.places.update(zip(words, range(first, first + len(words))))
+
+    def _longest_grams(self, word: str) -> tuple[int, list[int]] | None:
+        """The greatest length at which any n-gram of the word is known, and the rows of those n-grams."""
+        framed, rows = f"<{word}>", self.model.grams.rows
+        for k in GRAM_LENGTHS:
+            found = [rows[g] for i in range(len(framed) - k + 1) if (g := framed[i:i + k]) in rows]
+            if found:
+                return k, found
+        return None
+
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """docs with lang_pred and score: the language of each whole text, and how sure it is (0 to 1).
