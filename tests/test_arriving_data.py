@@ -3,12 +3,15 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tradelens.operators import merge
 from tradelens.operators.graph import bipartite_components
 from tradelens.operators.tagging import extract_first_term
-from tradelens.plans import stages
+from tradelens.plans import catalogue, stages
 from tradelens.sources.files import write_csv
 from tradelens.streaming import listings as streams
+from tradelens.workspace import state_path
 
 SCHEMA = ("id bigint, url string, title string, domain string, retrieved string, label string, label_product string, "
           "price_usd double, seller string")
@@ -38,6 +41,54 @@ def test_stored_stages_follow_new_files(spark, scratch, mode):
     assert stages.listing_current_state(spark, scratch).count() == 24
 
 
+def current(spark, folder, **kw):
+    return sorted(map(tuple, stages.listing_current_state(spark, folder, **kw).collect()))
+
+
+def test_current_adverts_do_not_depend_on_the_order_of_crawl_files(spark, scratch):
+    again = [(500 + i, *row[1:4], f"2023-09-0{3 if i % 2 else 1} 09:00:00", *row[5:]) for i, row in enumerate(adverts(0, 2))]
+    unread = [(900, "u0", "no time", "m", None, None, None, None, None), (901, "u77", "no time", "m", "soon", None, None, None, None)]
+    batches, results = {"a": adverts(0, 2), "b": again, "c": unread}, []
+    for order in ("abc", "cba", "bacab"):
+        folder = f"{scratch}/{order}"
+        for step, name in enumerate(order):
+            land(spark, folder, f"{step}", batches[name])
+            got = current(spark, folder)
+        results.append(got)
+        assert current(spark, folder) == current(spark, folder, mode="overwrite") == got
+    assert results[0] == results[1] == results[2]
+    assert [r[1] for r in results[0] if r[0] in ("u0", "u1", "u77")] == [0, 501, 901]
+    land(spark, folder, "0", adverts(300, 5))  # replaces a file that was merged before
+    assert {r[0] for r in current(spark, folder)} >= {"u300", "u0", "u77"}
+
+
+def test_merging_reads_only_the_new_files(spark, scratch):
+    land(spark, scratch, "a", adverts(0, 1))
+    assert len(current(spark, scratch)) == 12
+    merged = []
+    land(spark, scratch, "b", adverts(100, 2, n=5))
+    table = merge.merge_new_files(
+        spark, state_path(spark, scratch, "current_state"), stages.source(spark, scratch, "listings"), ["url"], [F.col("id")],
+        lambda rows: merged.append(rows.count()) or rows)
+    assert merged == [5] and table.count() == 17
+
+
+def test_a_lookup_with_a_bad_integer_fails_also_without_ansi_mode(spark, scratch):
+    header = "db,db_taxa_name,db_taxa_name_clean,gbif_id,standardized_use_id,standardized_use_type,main_category,subcategory"
+    with open(f"{scratch}/uses.csv", "w") as file:
+        file.write(f"{header}\na,b,b,12x,1,u,m,s\na,c,c,7,1,u,m,s\n")
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for setting in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", setting)
+            with pytest.raises(Exception, match="gbif_id is not a number: 12x"):
+                catalogue.ingest_use_csv(spark, f"{scratch}/uses.csv", f"{scratch}/strict{setting}")
+            kept = catalogue.ingest_use_csv(spark, f"{scratch}/uses.csv", f"{scratch}/kept{setting}", keep_bad=True)
+            assert sorted((r.db_taxa_name, r.gbif_id) for r in kept.collect()) == [("b", None), ("c", 7)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
 def test_seller_alerts_do_not_depend_on_arrival_order(spark, scratch):
     early, late = adverts(0, 1), adverts(100, 3) + adverts(200, 20, n=30)
     results = []

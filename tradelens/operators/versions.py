@@ -14,9 +14,9 @@ from tradelens.workspace import shared_folder
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the row that is greatest by the order columns, unchanged.
 
-    Runs as a hash aggregate with map-side partial results (max_by over a struct of the
-    row), so a hot key is reduced before the shuffle instead of sorted whole. Order columns
-    that are NULL lose to any value.
+    Partial results are taken before the shuffle (max_by over a struct of the row), so a hot
+    key sends one row per task. Each side sorts its rows by key, since a struct cannot be kept
+    in a hash aggregate. Order columns that are NULL lose to any value.
     """
     rank = F.struct(*[F.struct(c.isNotNull().alias("p"), c.alias("v")) for c in order])
     others = [c for c in df.columns if c not in keys]

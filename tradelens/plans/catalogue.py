@@ -184,10 +184,12 @@ def ingest_use_csv(spark: SparkSession, csv_path: str, out: str, mode: str = "er
         f = by_name.get(c)
         if f is None or isinstance(f.dataType, T.StringType):
             cols.append(F.col(f"`{c}`"))
-        elif keep_bad:
-            cols.append(F.expr(f"try_cast(`{c}` AS {f.dataType.simpleString()})").alias(c))
         else:
-            cols.append(F.col(f"`{c}`").cast(f.dataType).alias(c))
+            value = F.col(f"`{c}`").try_cast(f.dataType)
+            if not keep_bad:
+                bad = F.col(f"`{c}`").isNotNull() & value.isNull()
+                value = F.when(bad, F.raise_error(F.concat(F.lit(f"{c} is not a number: "), f"`{c}`"))).otherwise(value)
+            cols.append(value.cast(f.dataType).alias(c))
     return write_parquet(text.select(*cols), out, mode)
 
 

@@ -24,9 +24,9 @@ from tradelens.operators.clean import (
 from tradelens.operators.combine import union_by_name
 from tradelens.operators.tagging import attach_first_term, build_dictionary, first_mentions
 from tradelens.functions.columns import utc_time
-from tradelens.operators.versions import latest_per_key
+from tradelens.operators.merge import merge_new_files
 from tradelens.sources.files import materialize, read_parquet, write_parquet
-from tradelens.workspace import stage_path, table_path
+from tradelens.workspace import stage_path, state_path, table_path
 
 # Columns the tagged adverts drop before they are stacked on the catalogue.
 TAGGED_DROPPED = ("retrieved", "production_data", "category", "seller_type", "seller_url",
@@ -191,13 +191,14 @@ def tagged_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_current_state(spark: SparkSession, data_dir: str, mode: str = "reuse") -> DataFrame:
-    """One row per advert address: its latest crawl, all columns unchanged."""
-    def build():
-        renamed = renamed_listings(spark, data_dir)
-        cols = renamed.columns
-        latest = latest_per_key(renamed, ["url"], [utc_time(F.col("retrieved")), F.col("id")])
-        return latest.select("url", *[c for c in cols if c != "url"])
-    return materialize(spark, stage_path(spark, data_dir, "current_state"), build, mode)
+    """One row per advert address: its latest crawl, all columns unchanged.
+
+    The table is stored, and a call merges into it only the crawl files that arrived since the
+    last one, in whatever order they come. mode='overwrite' builds it again from all files.
+    """
+    return merge_new_files(spark, state_path(spark, data_dir, "current_state"), source(spark, data_dir, "listings"),
+                           ["url"], [utc_time(F.col("retrieved")), F.col("id")], sanitize_columns,
+                           rebuild=mode == "overwrite")
 
 
 def unify(catalogue_df: DataFrame, tagged: DataFrame) -> DataFrame:
