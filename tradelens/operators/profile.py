@@ -20,6 +20,9 @@ from tradelens.workspace import shared_folder
 # Rank accuracy of approximate quantiles: rank error at most 1 / QUANTILE_ACCURACY of n.
 QUANTILE_ACCURACY = 10000
 
+# Text that can read as a number begins like this: a digit, sign or point, or Infinity or NaN.
+NUMBER_START = r"^[\x00-\x20]*[-+.0-9iInN]"
+
 
 def _rows(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
     return df.agg(F.array(*structs).alias("__rows")).select(F.inline("__rows"))
@@ -69,7 +72,8 @@ def profile_summary(df: DataFrame) -> DataFrame:
             text = decimal_text if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else (lambda v: v.cast("string"))
             lo, hi = text(F.min(c)), text(F.max(c))
         elif isinstance(f.dataType, T.StringType):
-            x = F.expr(f"try_cast(trim(`{f.name.replace('`', '``')}`) AS DOUBLE)")
+            # Most text cannot start a number; casting it would raise and catch an error per cell.
+            x = F.when(c.rlike(NUMBER_START), F.trim(c).try_cast("double"))
             q = F.lit(None).cast("array<double>")
             lo, hi = F.min(c), F.max(c)
         else:

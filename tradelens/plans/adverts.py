@@ -100,14 +100,16 @@ LABEL_COLUMNS = {"a real animal": "n_real_animal", "an animal body part": "n_bod
 
 
 def domain_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ids per marketplace, split by lower-cased fine label, one column each."""
-    rows = renamed_listings(spark, data_dir).select("domain", "id", "label_product")
+    """Distinct ids per marketplace, split by lower-cased fine label, one column each.
+
+    Rows with the same id are copies, so dropping the copies once leaves plain counts.
+    """
+    rows = renamed_listings(spark, data_dir).select("domain", "id", "label_product").distinct()
     lab = F.lower("label_product")
-    aggs = [F.count_distinct("id").alias("n_total")]
+    aggs = [F.count("id").alias("n_total")]
     for value, name in LABEL_COLUMNS.items():
-        aggs.append(F.count_distinct(F.when(lab == value, F.col("id"))).alias(name))
-    aggs.append(F.count_distinct(F.when(~F.coalesce(lab.isin(*PRODUCT_LABELS), F.lit(False)),
-                                        F.col("id"))).alias("n_unlabelled"))
+        aggs.append(F.count_if(lab == value).alias(name))
+    aggs.append(F.count_if(~F.coalesce(lab.isin(*PRODUCT_LABELS), F.lit(False))).alias("n_unlabelled"))
     return rows.groupBy("domain").agg(*aggs)
 
 

@@ -133,15 +133,18 @@ def tagged_species_without_uses(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def species_use_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per recorded use: cleaned adverts naming a species with that use, species and sellers."""
-    rows = (species_adverts(spark, data_dir)
-            .select("species", "seller", F.col("id").alias("__advert")))
+    """Per recorded use: cleaned adverts naming a species with that use, species and sellers.
+
+    An advert has one species, so adverts are counted per species and seller before the join
+    with that species' uses, and the counts add up.
+    """
+    per_seller = species_adverts(spark, data_dir).groupBy("species", "seller").agg(F.count(F.lit(1)).alias("n"))
     uses = (build_catalogue(spark, data_dir).where(F.col("gbif_common_name").isNotNull())
             .select(F.lower("gbif_common_name").alias("species"), "main_category",
                     "standardized_use_type").distinct())
-    matched = rows.join(uses, "species")
+    matched = per_seller.join(uses, "species")
     return matched.groupBy("main_category", "standardized_use_type").agg(
-        F.count_distinct("__advert").alias("n_adverts"), F.count_distinct("species").alias("n_species"),
+        F.sum("n").alias("n_adverts"), F.count_distinct("species").alias("n_species"),
         F.count_distinct("seller").alias("n_sellers"))
 
 
@@ -169,9 +172,12 @@ RANKS = ("kingdom", "phylum", "class", "order", "family", "genus", "species")
 
 
 def taxon_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned adverts per taxon at every rank, through the species names in their titles."""
-    rows = species_adverts(spark, data_dir).select(
-        "species", F.col("id").alias("__advert"))
+    """Cleaned adverts per taxon at every rank, through the species names in their titles.
+
+    Adverts are counted per species name first; each name then adds its count once to every
+    taxon that it leads to.
+    """
+    per_species = species_adverts(spark, data_dir).groupBy("species").agg(F.count(F.lit(1)).alias("n"))
     taxonomy = source(spark, data_dir, "taxonomy").where(F.col("id_species").isNotNull())
     taxa = taxonomy.select(F.col("id_species").alias("gbif_id"), F.explode(F.array(*[
         F.struct(F.lit(r).alias("rank"), F.col("id_" + r).alias("taxon_id"), F.col(f"`{r}`").alias("taxon_name"))
@@ -180,8 +186,8 @@ def taxon_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "species", "rank", "taxon_id", "taxon_name").distinct()
     names = key_taxa.groupBy("rank", "taxon_id").agg(F.min("taxon_name").alias("taxon_name"))
     species_taxa = key_taxa.select("species", "rank", "taxon_id").distinct()
-    counts = (rows.join(species_taxa, "species").groupBy("rank", "taxon_id")
-              .agg(F.count_distinct("__advert").alias("n_adverts")))
+    counts = (per_species.join(species_taxa, "species").groupBy("rank", "taxon_id")
+              .agg(F.sum("n").alias("n_adverts")))
     return counts.join(names, ["rank", "taxon_id"]).select("rank", "taxon_id", "taxon_name", "n_adverts")
 
 

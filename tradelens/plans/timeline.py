@@ -129,12 +129,14 @@ def daily_partitioned_archive(spark: SparkSession, data_dir: str, out: str | Non
 
     Only the days present in the batch are replaced (dynamic partition overwrite), so
     rewriting a batch leaves other days alone and rerunning it changes nothing. Rows with
-    NULL or unreadable retrieved go to the folder crawl_day=unknown.
+    NULL or unreadable retrieved go to the folder crawl_day=unknown. Rows are brought together by
+    day before the write, in parts of Spark's advisory size, so a day has few files and a
+    large day still has many writers.
     """
     out = out or stage_path(spark, data_dir, "daily_archive")
     rows = distinct_listings(spark, data_dir)
     day = F.date_format(F.to_date(utc_time(F.col("retrieved"))), "yyyy-MM-dd")
-    (rows.withColumn("crawl_day", F.coalesce(day, F.lit("unknown")))
+    (rows.withColumn("crawl_day", F.coalesce(day, F.lit("unknown"))).hint("rebalance", "crawl_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_day").parquet(out))
     stored = read_parquet(spark, out)
