@@ -97,7 +97,7 @@ def test_shared_lines_are_cut_from_the_later_document(spark, docs, no_docs, rows
                                   (5, f"{a}\nown\n{a}\n{a}"), (None, a), (None, None), (4, "alpha\nbeta")], "doc_id bigint, text string")
     got = {(r.doc_id, r.text): (r.n_lines, r.n_removed) for r in line_dedup.remove_shared_lines(made).collect()}
     assert got == {(1, f"{a}\n{b}\nalpha\n{a}"): (4, 0), (2, "new start of this text\n"): (4, 3), (4, "alpha\nbeta"): (2, 0),
-                   (3, b): (2, 1), (5, f"own\n{a}"): (4, 2), (None, ""): (1, 1), (None, None): (0, 0)}
+                   (3, ""): (2, 2), (5, f"own\n{a}"): (4, 2), (None, ""): (1, 1), (None, None): (0, 0)}
     kept = line_dedup.keep_own_lines(docs)
     assert kept.columns == docs.columns and kept.where("text is null").count() == sum(r[1] is None for r in rows)
     assert line_dedup.keep_own_lines(no_docs).count() == 0
@@ -111,6 +111,15 @@ def test_shared_lines_are_cut_from_the_later_document(spark, docs, no_docs, rows
         assert found == sorted(found) and len(found) == max(best)
 
 
+def test_a_copy_is_cut_whole_when_others_have_its_lines_in_another_order(spark):
+    lines = [f"line {i} of the common passage" for i in range(9)]
+    copied = "\n".join([*lines, "ten words", "and three more", "own to both"])
+    made = spark.createDataFrame([(1, "\n".join([lines[5], "between", lines[2], "own to both", "and three more"])), (2, copied), (3, "new\n" + copied)],
+                                 "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_shared_lines(made).collect()}
+    assert got[3] == ("new", 12)
+
+
 def test_pages_survive_an_archive(spark, scratch):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"),
              (5, "u", "again"), (None, "n", "alone"), (None, "n", "<p>é</p>"), (7, "v", "x" * 300_000)]

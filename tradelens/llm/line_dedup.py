@@ -1,12 +1,16 @@
 """Removing passages of lines that an earlier document already has.
 
-Two documents overlap where they share lines. Within a document, the second, third and later
-occurrences of a line count as lines of their own, so every line is unique in its document, as
-patience diff needs for its anchors. Each shared line pairs a document with the first document
-that has it; a line shared by very many documents therefore makes one pair for each of them,
-not all pairs. For each pair, the longest sequence of shared lines in the same order on both
-sides is the alignment. Aligned lines that follow each other form blocks, and blocks of at
-least MIN_WORDS words are deleted from the later document.
+A passage is a run of lines with at least MIN_WORDS words. Every passage is covered by its
+shortest runs that still have MIN_WORDS words, so these are looked up in all documents, and
+those that any earlier document has are deleted, wherever they stand in it. There are at most
+two such runs for each line, however many documents share them. Within a document, the second,
+third and later occurrences of a line or run count as lines and runs of their own.
+
+Lines too short to be a passage can also belong to one that the earlier document has with other
+lines in between. For this, each shared line pairs a document with the first document that has
+it. For each pair, the longest sequence of shared lines in the same order on both sides is the
+alignment. Aligned lines that follow each other form blocks, and blocks of at least MIN_WORDS
+words are deleted as well.
 """
 
 from __future__ import annotations
@@ -25,14 +29,32 @@ from tradelens.llm.common import document_key, keep, read, row_numbers, slices
 MIN_WORDS = 5
 
 
-def line_hashes(text: str | None) -> list[int]:
-    """A signed 64-bit hash for each line that is not blank; repeats of a line are numbered."""
+def short_runs(lines: list[str], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+    """(start, end) of the shortest runs with min_words words from each line on, and back from each line.
+
+    `lines` has no blank lines. Lines that have min_words words by themselves start no run.
+    """
+    sizes = [len(line.split(None, min_words)) for line in lines]
+    runs = set()
+    for i, size in enumerate(sizes):
+        for step in (1, -1) if size < min_words else ():
+            total, j = size, i + step
+            while total < min_words and 0 <= j < len(sizes):
+                total, j = total + sizes[j], j + step
+            if total >= min_words:
+                runs.add((i, j) if step > 0 else (j + 1, i + 1))
+    return sorted(runs)
+
+
+def line_hashes(text: str | None, min_words: int = MIN_WORDS) -> list[int]:
+    """A signed 64-bit hash for each line that is not blank, then for each of the short_runs; repeats are numbered."""
+    lines = [line for line in map(str.strip, (text or "").split("\n")) if line]
+    digests = [xxhash.xxh64_digest(line.encode("utf-8", "surrogatepass")) for line in lines]
     seen: Counter = Counter()
     out = []
-    for line in (text or "").split("\n"):
-        if line := line.strip():
-            out.append(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), seen[line]) - (1 << 63))
-            seen[line] += 1
+    for part in [*digests, *(b"".join(digests[start:end]) for start, end in short_runs(lines, min_words))]:
+        out.append(xxhash.xxh64_intdigest(part, seen[part]) - (1 << 63))
+        seen[part] += 1
     return out
 
 
@@ -51,18 +73,24 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
 
 
 def without_blocks(text: str, shared: list[dict], min_words: int = MIN_WORDS) -> tuple[str, int]:
-    """The text without its aligned blocks, and the number of lines deleted.
+    """The text without its shared passages and aligned blocks, and the number of lines deleted.
 
-    `shared` lists the shared lines: at (their number among the lines that are not blank),
-    other (the earlier document) and there (the line's number in it).
+    `shared` lists what earlier documents have: at (its number among the line_hashes of the
+    text), other (the first document that has it) and there (its number in that document).
     """
-    by_other = defaultdict(list)
-    for s in shared:
-        by_other[s["other"]].append((s["at"], s["there"]))
-    hit = {at for pairs in by_other.values() for at in aligned(pairs)}
     lines = text.split("\n")
     solid = [i for i, line in enumerate(lines) if line.strip()]
+    runs = short_runs([lines[i] for i in solid], min_words)
     gone: set[int] = set()
+    by_other = defaultdict(list)
+    for s in shared:
+        if s["at"] < len(solid):
+            by_other[s["other"]].append((s["at"], s["there"]))
+            if len(lines[solid[s["at"]]].split(None, min_words)) >= min_words:
+                gone.add(solid[s["at"]])
+        else:
+            gone.update(solid[slice(*runs[s["at"] - len(solid)])])
+    hit = {at for pairs in by_other.values() for at in aligned(pairs)}
     block: list[int] = []
     for at in range(len(solid) + 1):
         if at in hit:
@@ -87,7 +115,7 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = row_numbers()
         for part in slices(batches, "text"):
-            lines = [line_hashes(t) for t in part.column("text").to_pylist()]
+            lines = [line_hashes(t, min_words) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([next(numbers) for _ in lines], pa.int64()), part.column("id"),
                                               part.column("key"), pa.array(lines, pa.list_(pa.int64()))], ["row", "id", "key", "lines"])
 
