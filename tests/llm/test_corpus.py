@@ -120,6 +120,13 @@ def test_a_copy_is_cut_whole_when_others_have_its_lines_in_another_order(spark):
     assert got[3] == ("new", 12)
 
 
+def test_passages_are_cut_in_any_order(spark):
+    parts = ["\n".join(f"{name} {i}" for i in range(30)) for name in ("first", "second", "third")]
+    made = spark.createDataFrame([(1, "\n".join(parts)), (2, "\n".join(["own", *parts[::-1]]))], "doc_id bigint, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_shared_lines(made).collect()}
+    assert got[2] == ("own", 90)
+
+
 def test_pages_survive_an_archive(spark, scratch):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"),
              (5, "u", "again"), (None, "n", "alone"), (None, "n", "<p>é</p>"), (7, "v", "x" * 300_000)]
