@@ -175,6 +175,14 @@ def test_simhash_groups_match_brute_force(docs, no_docs, rows):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, "en", 40) for _ in range(6)]
+    ids = [None, None, None, 1, 1, 2]
+    made = spark.createDataFrame([*zip(ids, texts), (None, texts[0]), (3, texts[3]), (None, texts[5])], "doc_id bigint, text string")
+    assert ordered(simhash.keep_one_of_each(made).collect()) == ordered(zip(ids, texts))
+
+
 @pytest.mark.parametrize("chunk", [20_000, 40])
 def test_close_fingerprints_are_connected(spark, chunk):
     rng = np.random.default_rng(4)

@@ -153,12 +153,14 @@ def _fingerprints(words: int):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(id, key, print, component): the group of near copies that each row belongs to.
+    """(id, key, print, root, component): the group of near copies that each row belongs to.
 
     Documents whose fingerprints differ in at most max_bits are linked, and groups are the
     transitive closure, named by their smallest id. A NULL or empty text has fingerprint 0 and
     is linked like any other. Repeated rows share a group; a group whose ids are all NULL has
-    component NULL. `key` is the document_key of the row.
+    component NULL, and groups with the same smallest id have the same component. `root`, the
+    smallest fingerprint of the group, always tells groups apart. `key` is the document_key of
+    the row.
     """
     prints = keep(docs.select(F.col(id_col).alias("id"), document_key(F.col(id_col), F.col(text_col)).alias("key"),
                               F.col(text_col).alias("text"))
@@ -169,8 +171,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
                .withColumn("root", F.coalesce("component", "print")))
     named = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    groups = grouped.select("print", "root").join(named, "root").select("print", "component")
-    return prints.join(groups, "print").select(F.col("id").alias(id_col), "key", "print", "component")
+    groups = grouped.select("print", "root").join(named, "root").select("print", "root", "component")
+    return prints.join(groups, "print").select(F.col("id").alias(id_col), "key", "print", "root", "component")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -180,7 +182,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     kept only if no other document of their group has one.
     """
     groups = near_duplicates(docs)
-    kept = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept"))
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept"))
     rows = docs.withColumn("kept", document_key(docs["doc_id"], docs["text"]))
     return rows.join(kept, "kept", "left_semi").dropDuplicates(["kept"]).select(*docs.columns)
 
