@@ -295,6 +295,16 @@ def test_neighbours_reach_the_required_recall(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [4, 6, 12])
+def test_small_tables_give_all_neighbours(spark, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(table, F.col("vec_id") >= 0, chunk=5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    assert {q: len(set(ids) - {q}) for q, ids in found.items()} == {q: min(5, size - 1) for q in range(size)}
+
+
 def test_secrets_keep_every_basic_match(docs, no_docs, rows):
     # Made-up fragments that resemble credentials.
     bits = ["token", "Secret", "api_key", "=", ":", " ", '"', "abc", "deadbeef" * 4, "AKIA", "AKIAABCDEFGH1234", "é", "\n", "x" * 9,

@@ -6,6 +6,7 @@ steps of `width`; the steps name its bucket. A near vector that falls into anoth
 likely lies just across the closest step, so a query visits its own bucket and then those
 reached by crossing one or more steps, in order of the squared distances to be crossed, until
 it has seen `probes` buckets of each table. The vectors found there are ranked by exact cosine.
+A query that finds too few vectors in its buckets is compared with all vectors.
 
 Equal vectors are indexed once, with the few smallest ids that can reach a result. A bucket
 with very many vectors or queries is cut into chunks that are compared in separate tasks.
@@ -120,6 +121,24 @@ def _smallest(rows: DataFrame, by: str, order: list[Column], n: int) -> DataFram
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= n)
 
 
+def _compared(index: DataFrame, visits: DataFrame, n: int, chunk: int) -> DataFrame:
+    """(query, found, score): the n nearest ids for each query among the vectors in the slots it visits."""
+    # The number of buckets follows from the hashing alone, so this table stays small.
+    crowded = (index.select("slot", F.lit(1).alias("a"), F.lit(0).alias("b"))
+               .unionByName(visits.select("slot", F.lit(0).alias("a"), F.lit(1).alias("b"))).groupBy("slot")
+               .agg(F.ceil(F.sum("a") / chunk).cast("int").alias("a"), F.ceil(F.sum("b") / chunk).cast("int").alias("b"))
+               .where("a > 1 or b > 1"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (side.join(crowded, "slot", "left").fillna(1, ["a", "b"])
+                .withColumn(own, F.pmod(F.xxhash64("vector"), F.greatest(F.col(own), F.lit(1))).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(F.col(other), F.lit(1)) - 1))))
+
+    pairs = (dealt(index, "a", "b").groupBy("slot", "a", "b").cogroup(dealt(visits, "b", "a").groupBy("slot", "a", "b"))
+             .applyInArrow(_rank(n), "query bigint, id bigint, score double").dropDuplicates(["query", "id"]))
+    return _smallest(pairs, "query", [F.desc("score"), F.col("id")], n).select("query", F.col("id").alias("found"), "score")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding",
             tables: int = TABLES, hashes: int = HASHES, width: float = WIDTH, probes: int = PROBES,
             chunk: int = CHUNK) -> DataFrame:
@@ -144,24 +163,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: s
     visits = (searched.mapInArrow(_hashed(hashing, min(probes, 3 ** hashes)), "vector binary, query bigint, slots array<bigint>")
               .select("vector", "query", F.explode("slots").alias("slot")))
     index, visits = keep(index, "buckets"), keep(visits, "visits")
-    # The number of buckets follows from the hashing alone, so this table stays small.
-    crowded = (index.select("slot", F.lit(1).alias("a"), F.lit(0).alias("b"))
-               .unionByName(visits.select("slot", F.lit(0).alias("a"), F.lit(1).alias("b"))).groupBy("slot")
-               .agg(F.ceil(F.sum("a") / chunk).cast("int").alias("a"), F.ceil(F.sum("b") / chunk).cast("int").alias("b"))
-               .where("a > 1 or b > 1"))
-
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.join(crowded, "slot", "left").fillna(1, ["a", "b"])
-                .withColumn(own, F.pmod(F.xxhash64("vector"), F.greatest(F.col(own), F.lit(1))).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(F.col(other), F.lit(1)) - 1))))
-
-    pairs = (dealt(index, "a", "b").groupBy("slot", "a", "b").cogroup(dealt(visits, "b", "a").groupBy("slot", "a", "b"))
-             .applyInArrow(_rank(k + 1), "query bigint, id bigint, score double").dropDuplicates(["query", "id"]))
-    order = [F.desc("score"), F.col("id")]
-    best = _smallest(pairs, "query", order, k + 1).select("query", F.col("id").alias("found"), "score")
+    best = keep(_compared(index, visits, k + 1, chunk), "found")
+    # A query finds itself too, so fewer than k + 1 rows leave room for others.
+    full = best.groupBy("query").count().where(F.col("count") > k)
+    short = keep(searched.join(full, "query", "left_anti").select("vector", "query", F.lit(0).cast("long").alias("slot")), "short")
+    if not short.isEmpty():
+        everything = members.select("vector", "ids", F.lit(0).cast("long").alias("slot"))
+        best = best.join(full, "query", "left_semi").unionByName(_compared(everything, short, k + 1, chunk))
     results = (asked.join(searched, "vector").select(F.col("id").alias("query_id"), "query").join(best, "query")
                .where("found != query_id").withColumnRenamed("found", "id"))
-    return _smallest(results, "query_id", order, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return _smallest(results, "query_id", [F.desc("score"), F.col("id")], k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
