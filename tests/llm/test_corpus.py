@@ -89,6 +89,9 @@ def test_languages_are_recognised_in_held_out_texts(spark, no_docs, docs, rows):
     assert kept.columns == docs.columns and kept.where("text is null").count() == 0 and kept.count() == scored.where("lang_pred != 'und'").count()
     assert language.keep_identified(no_docs).count() == 0
     assert language.Scorer(model).word("zzz").shape == (2,)
+    unlabelled = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert unlabelled.columns == docs.columns
+    assert ordered(unlabelled.select("doc_id", "text").collect()) == ordered(r[:2] for r in rows if re.search(r"[^\W\d_]", r[1] or ""))
 
 
 def test_shared_lines_are_cut_from_the_later_document(spark, docs, no_docs, rows):

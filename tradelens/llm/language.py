@@ -190,9 +190,20 @@ def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
+def _with_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array([_WORD.search(t.as_py() or "") is not None for t in batch.column("text")], pa.bool_()))
+
+
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language is recognised with at least min_score, with their own columns."""
+    """The documents whose language is recognised with at least min_score, with their own columns.
+
+    The languages are learned from the labels in `lang`. If no document has both a label and a
+    text, no language can be recognised, and only documents without letters are dropped.
+    """
     model = train(docs)
+    if not model.languages:
+        return docs.mapInArrow(_with_letters, docs.schema)
     return identify(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*docs.columns)
 
 
