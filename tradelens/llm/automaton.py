@@ -15,6 +15,7 @@ from re import _parser as parser
 import numpy as np
 
 LANE = 512
+FEW_LANES = 32
 
 
 class _Builder:
@@ -154,6 +155,7 @@ class Automaton:
             self.single.append((classes.tolist(), table.tolist(), accepted.tolist(), next(iter(np.flatnonzero(dead).tolist()), -1)))
         # After these bytes no match can be under way, so texts may be cut behind them.
         self.resets = (self.table == 0).all(axis=0)[self.classes]
+        self.rows, self.bits, self.codes, self.ends = (x.tolist() for x in (self.table, self.accepted, self.classes, self.resets))
 
     def _events(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of bytes at which a match could end, with the rules as bits."""
@@ -171,6 +173,9 @@ class Automaton:
         alive = len(lengths) - np.searchsorted(lengths[::-1], np.arange(int(lengths[0])), side="right")
         found = []
         for i, n in enumerate(alive.tolist()):
+            if n <= FEW_LANES:  # long stretches without a reset are faster byte by byte
+                found += [self._walk(codes, int(starts[k]) + i, int(starts[k] + lengths[k]), int(state[k]) // width) for k in range(n)]
+                break
             at = starts[:n] + i
             state = flat[state[:n] + codes[at]]
             ends = hit[state]
@@ -182,6 +187,30 @@ class Automaton:
         order = np.argsort(at)
         return at[order], rules[order]
 
+    def _walk(self, codes: np.ndarray, start: int, end: int, state: int) -> tuple[np.ndarray, np.ndarray]:
+        """The events of one stretch, from a given state on."""
+        table, accepted, at, rules = self.rows, self.bits, [], []
+        for i, code in enumerate(codes[start:end].tolist(), start):
+            state = table[state][code]
+            if accepted[state]:
+                at.append(i)
+                rules.append(accepted[state])
+        return np.array(at, np.int64), np.array(rules, np.int64)
+
+    def _next_end(self, rule: int, data: bytes, start: int) -> tuple[int, bool]:
+        """The first place where a match of the rule that begins at or after start can end.
+
+        Without one, the next reset, behind which the events hold again.
+        """
+        classes, table, accepted, state = self.codes, self.rows, self.bits, 0
+        for i in range(start, len(data)):
+            state = table[state][classes[data[i]]]
+            if accepted[state] >> rule & 1:
+                return i, True
+            if self.ends[data[i]]:
+                return i, False
+        return len(data), False
+
     def _longest(self, rule: int, data: bytes, start: int) -> int:
         """End of the longest match of one rule that begins at start, or -1."""
         classes, table, accepted, dead = self.single[rule]
@@ -202,14 +231,20 @@ class Automaton:
         data = np.frombuffer(joined, np.uint8)
         bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
         at, rules = self._events(data)
+        resets = np.flatnonzero(self.resets[data])
         for rule in range(len(self.single)):
             done = 0
-            for i in at[rules >> rule & 1 > 0].tolist():
+            ends = at[rules >> rule & 1 > 0]
+            stretch = np.concatenate([[0], resets + 1])[np.searchsorted(resets, ends)]
+            for i, first in zip(ends.tolist(), stretch.tolist()):
                 if i < done:
                     continue
-                first = i
-                while first > done and not self.resets[data[first - 1]]:
-                    first -= 1
+                # An event may stem from a start inside the last match, so the search begins anew behind it.
+                first = max(first, done)
+                i, real = self._next_end(rule, joined, first)
+                if not real:
+                    done = i
+                    continue
                 for start in range(first, i + 1):
                     if (end := self._longest(rule, joined, start)) > i:
                         text = int(np.searchsorted(bounds, start, side="right")) - 1

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.common import keep, read
@@ -59,22 +59,15 @@ HINTS = {"email": "mail|contact|write", "ip": r"\bip\b|host|login|client", "card
 COUNTER_HINTS = r"version|release|isbn|issn|order|serial|invoice|\bno\."
 
 
-def _spans(source: Source, found: Column, pieces: Column) -> Column:
-    """Place matches in code points: piece 0, match 0, piece 1, and so on make up the text."""
-    shape = "array<struct<kind:string,strict:boolean,start:int,end:int,match:string,before:string,after:string>>"
-
-    def step(state: Column, i: Column) -> Column:
-        piece, match = F.get(pieces, i), F.get(found, i)
-        start = state["end"] + F.length(piece)
-        end = start + F.length(match)
-        span = F.struct(F.lit(source.kind).alias("kind"), F.lit(source.strict).alias("strict"), start.alias("start"), end.alias("end"),
-                        match.alias("match"), F.lower(F.right(piece, F.lit(BEFORE))).alias("before"),
-                        F.left(F.get(pieces, i + 1), F.lit(1)).alias("after"))
-        return F.struct(end.alias("end"), F.concat(state["out"], F.array(span)).cast(shape).alias("out"))
-
-    start = F.struct(F.lit(0).alias("end"), F.array().cast(shape).alias("out"))
-    return F.when(F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step)["out"]).otherwise(
-        F.array().cast(shape))
+def _matches(i: int, source: Source) -> Column:
+    """The matches of one pattern, each with the length of the text since the last one and its surroundings."""
+    pieces = F.col(f"pieces{i}")
+    found = F.transform(F.col(f"found{i}"), lambda match, k: F.struct(
+        F.lit(i).alias("source"), k.alias("at"), F.lit(source.kind).alias("kind"), F.lit(source.strict).alias("strict"),
+        F.length(F.get(pieces, k)).alias("gap"), match.alias("match"),
+        F.lower(F.right(F.get(pieces, k), F.lit(BEFORE))).alias("before"), F.left(F.get(pieces, k + 1), F.lit(1)).alias("after")))
+    return F.coalesce(found, F.array().cast("array<struct<source:int,at:int,kind:string,strict:boolean,gap:int,match:string,"
+                                            "before:string,after:string>>"))
 
 
 def _luhn(digits: Column) -> Column:
@@ -88,8 +81,9 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
-def _judged(span: Column) -> Column:
-    """A candidate with the verdict of the strict rule and the votes of all labelers."""
+def _judged() -> list[Column]:
+    """For a candidate in its own row: the verdict of the strict rule and the votes of all labelers."""
+    span = {name: F.col(name) for name in ("kind", "match", "strict", "before", "after")}
     kind, match = span["kind"], span["match"]
     digits = F.regexp_replace(match, "[^0-9]", "")
     size = F.length(digits)
@@ -107,27 +101,30 @@ def _judged(span: Column) -> Column:
     for name, words in HINTS.items():
         hint = hint | ((kind == name) & span["before"].rlike(words))
     glued = F.concat(F.right(span["before"], F.lit(1)), F.lit(" "), span["after"]).rlike("[A-Za-z0-9]")
-    return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), base.alias("base"),
-                    F.when(span["strict"], _vote(passes, F.lit(True))).otherwise(0).alias("check"), known.alias("gazetteer"),
-                    _vote(hint, span["before"].rlike(COUNTER_HINTS)).alias("context"), _vote(~glued, F.lit(True)).alias("border"))
+    return [base.alias("base"), F.when(span["strict"], _vote(passes, F.lit(True))).otherwise(0).alias("check"), known.alias("gazetteer"),
+            _vote(hint, span["before"].rlike(COUNTER_HINTS)).alias("context"), _vote(~glued, F.lit(True)).alias("border")]
 
 
-def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, spans): for each row, its candidates with votes, by start and then kind."""
+def candidates(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows (row, id), and one row (row, kind, start, end, base, votes) for each candidate.
+
+    Pieces of text and matches take turns, so a running sum of their lengths places each match;
+    the work grows with the text and the number of matches.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     # A cheap search for a needed character comes before each pattern.
     found = rows.select("*", *[F.when(F.contains("text", F.lit(s.needs)), F.regexp_extract_all("text", F.lit(s.pattern), F.lit(0)))
                                .alias(f"found{i}") for i, s in enumerate(SOURCES)])
-    spans = found.select(id_col, F.concat(*[_spans(s, F.col(f"found{i}"), F.split("text", s.pattern, -1))
-                                            for i, s in enumerate(SOURCES)]).alias("spans"))
-    order = F.array(*map(F.lit, KINDS))
-
-    def place(span: Column) -> Column:
-        return F.struct(span["start"], F.array_position(order, span["kind"]), span["end"])
-
-    return spans.select(id_col, F.array_sort(F.transform("spans", _judged), lambda a, b: F.when(place(a) < place(b), -1)
-                                             .when(place(a) > place(b), 1).otherwise(0)).alias("spans"))
+    cut = found.select("id", *[F.col(f"found{i}") for i in range(len(SOURCES))],
+                       *[F.when(F.size(f"found{i}") > 0, F.split("text", s.pattern, -1)).alias(f"pieces{i}") for i, s in enumerate(SOURCES)])
+    stored = keep(cut.select(F.monotonically_increasing_id().alias("row"), "id",
+                             F.concat(*[_matches(i, s) for i, s in enumerate(SOURCES)]).alias("matches")), "matches")
+    so_far = Window.partitionBy("row", "source").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (stored.where(F.size("matches") > 0).select("row", F.inline("matches"))
+              .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far).cast("int")))
+    spans = placed.select("row", "kind", (F.col("end") - F.length("match")).alias("start"), "end", *_judged())
+    return stored.select("row", "id"), keep(spans, "candidates")
 
 
 def estimate(patterns: list[tuple[str, tuple[int, ...], int]]) -> list[float]:
@@ -172,23 +169,22 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Positions count code points, the end excluded; `base` marks matches of a strict rule, which are
     always kept. A NULL or empty text has none. Repeated rows stay repeated; other columns are ignored.
     """
-    found = keep(candidates(docs, id_col, text_col), "candidates")
-    counts = (found.where(F.size("spans") > 0).select(F.inline("spans")).groupBy("kind", *LABELERS).count()
-              .orderBy("kind", *LABELERS).collect())
+    rows, found = candidates(docs, id_col, text_col)
+    counts = found.groupBy("kind", *LABELERS).count().orderBy("kind", *LABELERS).collect()
     patterns = [(r["kind"], tuple(r[name] for name in LABELERS), r["count"]) for r in counts]
     weights = train_classifier(patterns, estimate(patterns))
-
-    def score(span: Column) -> Column:
-        total = F.lit(0.0)
-        for kind, weight in zip(KINDS, weights):
-            total = total + F.when(span["kind"] == kind, weight).otherwise(0.0)
-        for name, weight in zip(LABELERS, weights[len(KINDS):]):
-            total = total + span[name] * weight
-        return 1 / (1 + F.exp(-total))
-
-    scored = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                                                     s["base"].alias("base"), score(s).alias("score")))
-    return found.select(id_col, F.filter(scored, lambda s: s["base"] | (s["score"] > ACCEPT)).alias("spans"))
+    total = F.lit(0.0)
+    for kind, weight in zip(KINDS, weights):
+        total = total + F.when(F.col("kind") == kind, weight).otherwise(0.0)
+    for name, weight in zip(LABELERS, weights[len(KINDS):]):
+        total = total + F.col(name) * weight
+    accepted = found.withColumn("score", 1 / (1 + F.exp(-total))).where(F.col("base") | (F.col("score") > ACCEPT))
+    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("place")
+    grouped = (accepted.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", place, "end", "kind", "base", "score"))).alias("spans"))
+               .select("row", F.transform("spans", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "base", "score")]))
+                       .alias("spans")))
+    none = F.array().cast(grouped.schema["spans"].dataType)
+    return rows.join(grouped, "row", "left").select(F.col("id").alias(id_col), F.coalesce("spans", none).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
