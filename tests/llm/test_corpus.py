@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -89,9 +90,12 @@ def test_languages_are_recognised_in_held_out_texts(spark, no_docs, docs, rows):
     assert kept.columns == docs.columns and kept.where("text is null").count() == 0 and kept.count() == scored.where("lang_pred != 'und'").count()
     assert language.keep_identified(no_docs).count() == 0
     assert language.Scorer(model).word("zzz").shape == (2,)
+    signs = spark.createDataFrame([(1, "½ ② ³", "en"), (2, "½ the ② ³", "en")], "doc_id bigint, text string, lang string")
+    assert [r.lang_pred for r in language.identify(signs, model).orderBy("doc_id").collect()] == ["und", "en"]
+    assert [r.doc_id for r in language.keep_identified(signs.withColumn("lang", F.lit(None).cast("string"))).collect()] == [2]
     unlabelled = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
     assert unlabelled.columns == docs.columns
-    assert ordered(unlabelled.select("doc_id", "text").collect()) == ordered(r[:2] for r in rows if re.search(r"[^\W\d_]", r[1] or ""))
+    assert ordered(unlabelled.select("doc_id", "text").collect()) == ordered(r[:2] for r in rows if any(map(str.isalpha, r[1] or "")))
 
 
 def test_shared_lines_are_cut_from_the_later_document(spark, docs, no_docs, rows):
@@ -178,6 +182,18 @@ def test_simhash_groups_match_brute_force(docs, no_docs, rows):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_filters_keep_the_columns_of_documents(spark, rows):
+    names = ("score", "lang_pred", "n_lines", "n_removed", "kept", "shared", "shared_key", "dirty_key", "row", "own1")
+    made = spark.createDataFrame([(*r[:3], *[f"{r[0]} {name}" for name in names]) for r in rows if r[0] is not None],
+                                 "doc_id bigint, text string, lang string, " + ", ".join(f"{name} string" for name in names))
+    items = spark.createDataFrame([(1, rows[7][1])], "item_id bigint, text string")
+    for kept in (language.keep_identified(made), line_dedup.keep_own_lines(made), simhash.keep_one_of_each(made),
+                 decontaminate.remove_contaminated(made, items)):
+        found = kept.collect()
+        assert kept.columns == made.columns and len(found) > 50
+        assert all(r[3:] == tuple(f"{r.doc_id} {name}" for name in names) for r in found)
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     rng = random.Random(6)
     texts = [sentence(rng, "en", 40) for _ in range(6)]
@@ -230,6 +246,18 @@ def test_personal_data_keeps_every_strict_match(spark, no_docs):
     assert personal_data.personal_spans(no_docs).count() == 0
 
 
+def test_texts_full_of_matches_take_seconds(spark):
+    # Made-up addresses and a made-up credential.
+    many = spark.createDataFrame([(1, "a@b.com 10.0.0.1, " * 100_000)], "doc_id bigint, text string")
+    began = time.monotonic()
+    found = personal_data.personal_spans(many).selectExpr("size(filter(spans, s -> s.base)) AS n", "spans[0].start AS first", "spans[199999] AS last").first()
+    assert found.n == 200_000 and found.first == 0 and (found.last.start, found.last.end) == (1_799_990, 1_799_998)
+    value = "token=secret: " + "x" * 1_000_000
+    assert [(s["start"], s["end"]) for s in secrets.find_secrets([value, "é" + value + "\ntoken=abcdefgh"])[1]] == [(1_000_016, 1_000_030)]
+    assert secrets.find_secrets(["token=" + "y" * 1_000_000])[0] == [{"kind": "assign", "start": 0, "end": 1_000_006}]
+    assert time.monotonic() - began < 60
+
+
 def test_unreliable_labelers_lose_weight():
     rng = random.Random(2)
     counts = defaultdict(int)

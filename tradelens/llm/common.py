@@ -37,6 +37,12 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """docs under column names that no operator uses, and the new name of each column."""
+    names = {c: f"own{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def document_key(id_col: Column, text_col: Column) -> Column:
     """Identifies a document by its id and text; rows equal in both are the same document."""
     return F.concat(F.coalesce(id_col.cast("string"), F.lit("-")), F.lit(":"),

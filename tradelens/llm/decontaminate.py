@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import document_key, keep, read, row_numbers, slices
+from tradelens.llm.common import document_key, keep, read, renamed, row_numbers, slices
 
 SPAN = 10
 GRAM = 5
@@ -206,7 +206,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that repeat no window of any benchmark item, with their own columns."""
     dirty = benchmark_overlaps(docs, items).where("n_hit > 0").select(F.col("key").alias("dirty_key")).distinct()
-    return docs.join(dirty, document_key(docs["doc_id"], docs["text"]) == F.col("dirty_key"), "left_anti")
+    own, name = renamed(docs)
+    clean = own.join(dirty, document_key(F.col(name["doc_id"]), F.col(name["text"])) == F.col("dirty_key"), "left_anti")
+    return clean.toDF(*docs.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

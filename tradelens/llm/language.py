@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import read, slices
+from tradelens.llm.common import keep, read, renamed, slices
 
 DOCS_PER_LANGUAGE = 4000
 MODEL_WORDS = 30_000
@@ -36,6 +36,11 @@ MEMO_WORDS = 300_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def has_letter(words: list[str]) -> bool:
+    """Whether any word has a letter; signs such as ½ and ² form words without one."""
+    return any(c.isalpha() for word in words for c in word)
+
+
 class Terms(NamedTuple):
     """The row of each term in a table of log probabilities with one column for each language."""
 
@@ -93,8 +98,8 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, id_co
         return Model([], Terms({}, np.zeros((0, 0))), Terms({}, np.zeros((0, 0))))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))])
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    words = (sample.select("lang", "text").mapInArrow(_count_words, "lang string, term string, n bigint")
-             .groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint())
+    words = keep(sample.select("lang", "text").mapInArrow(_count_words, "lang string, term string, n bigint")
+                 .groupBy("lang", "term").agg(F.sum("n").alias("n")), "words")
     framed = F.concat(F.lit("<"), "term", F.lit(">"))
     grams = F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(framed) - (k - 1))),
                                             lambda i: F.substring(framed, i, k)) for k in GRAM_LENGTHS]))
@@ -115,7 +120,7 @@ class Scorer:
     def text(self, text: str | None) -> tuple[str, float]:
         """The language of a text, and the mean probability of that language over its words."""
         words = _WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        if not self.model.languages or not has_letter(words):
             return UNKNOWN, 0.0
         total, mass = np.zeros(len(self.model.languages)), np.zeros(len(self.model.languages))
         for i in range(0, len(words), 10_000):
@@ -192,7 +197,7 @@ def _held_out():
 
 def _with_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(pa.array([_WORD.search(t.as_py() or "") is not None for t in batch.column("text")], pa.bool_()))
+        yield batch.filter(pa.array([has_letter(_WORD.findall(t.as_py() or "")) for t in batch.column("text")], pa.bool_()))
 
 
 def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -204,7 +209,9 @@ def keep_identified(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs.mapInArrow(_with_letters, docs.schema)
-    return identify(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*docs.columns)
+    own, name = renamed(docs)
+    known = identify(own, model, name["text"]).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
+    return known.select(*own.columns).toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import document_key, keep, read, row_numbers, slices
+from tradelens.llm.common import document_key, keep, read, renamed, row_numbers, slices
 
 MIN_WORDS = 5
 
@@ -110,21 +110,25 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     content. Rows equal in id and text are the same document and are treated alike. A NULL or
     blank text has no lines and stays as it is. Columns called n_lines or n_removed are replaced.
     """
-    kept = [f.name for f in docs.schema.fields if f.name not in ("n_lines", "n_removed")]
+    docs = docs.drop("n_lines", "n_removed")
+    own, name = renamed(docs)
+    kept, own_id, own_text = own.columns, name[id_col], name[text_col]
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = row_numbers()
         for part in slices(batches, "text"):
             lines = [line_hashes(t, min_words) for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([next(numbers) for _ in lines], pa.int64()), part.column("id"),
-                                              part.column("key"), pa.array(lines, pa.list_(pa.int64()))], ["row", "id", "key", "lines"])
+                                              part.column("key"), part.column("body"), pa.array(lines, pa.list_(pa.int64()))],
+                                             ["row", "id", "key", "body", "lines"])
 
-    key = document_key(F.col(id_col), F.col(text_col))
-    lines = keep(docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
-                 .mapInArrow(hashes, f"row bigint, id {docs.schema[id_col].dataType.simpleString()}, key string, lines array<bigint>")
+    key = document_key(F.col(own_id), F.col(own_text))
+    lines = keep(own.select(F.col(own_id).alias("id"), key.alias("key"), F.xxhash64(own_text).alias("body"), F.col(own_text).alias("text"))
+                 .mapInArrow(hashes, f"row bigint, id {docs.schema[id_col].dataType.simpleString()}, key string, body bigint, "
+                                     "lines array<bigint>")
                  .dropDuplicates(["key"]), "lines")
-    placed = lines.select("row", "id", F.posexplode("lines").alias("at", "line"))
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "at")
+    placed = lines.select("row", "id", "body", F.posexplode("lines").alias("at", "line"))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "body", "row", "at")
     firsts = (placed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
               .select("line", F.col("first.row").alias("other"), F.col("first.at").alias("there")))
     shared = (placed.select("row", "at", "line").join(firsts, "line").where("row != other").groupBy("row")
@@ -132,26 +136,27 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = lines.select("row", "key").join(shared, "row").select(F.col("key").alias("shared_key"), "shared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
-            texts = part.column(text_col).to_pylist()
+        for part in slices(batches, own_text):
+            texts = part.column(own_text).to_pylist()
             found = [without_blocks(t, s, min_words) if s else (t, 0) for t, s in zip(texts, part.column("shared").to_pylist())]
             counts = [sum(1 for line in (t or "").split("\n") if line.strip()) for t in texts]
-            columns = [pa.array([f[0] for f in found], pa.string()) if c == text_col else part.column(c) for c in kept]
+            columns = [pa.array([f[0] for f in found], pa.string()) if c == own_text else part.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array([f[1] for f in found], pa.int64())],
                                              [*kept, "n_lines", "n_removed"])
 
-    plain = docs.select(*[F.col(f"`{c}`") for c in kept])
-    schema = plain.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return plain.join(shared, key == F.col("shared_key"), "left").drop("shared_key").mapInArrow(cut, schema)
+    schema = own.withColumns({"n_lines": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    return (own.join(shared, key == F.col("shared_key"), "left").drop("shared_key").mapInArrow(cut, schema)
+            .toDF(*docs.columns, "n_lines", "n_removed"))
 
 
 def keep_own_lines(docs: DataFrame) -> DataFrame:
     """The documents without passages of earlier ones; those that lose all their lines go."""
-    cut = remove_shared_lines(docs).where("n_removed = 0 or n_removed < n_lines")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    own, name = renamed(docs)
+    cut = remove_shared_lines(own, name["doc_id"], name["text"]).where("n_removed = 0 or n_removed < n_lines")
+    if size := name.get("n_chars"):
+        cut = cut.withColumn(size, F.when(F.col("n_removed") > 0, F.length(name["text"])).otherwise(F.col(size))
                              .cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.select(*own.columns).toDF(*docs.columns)
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import document_key, keep, read
+from tradelens.llm.common import document_key, keep, read, renamed
 from tradelens.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -183,8 +183,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs)
     kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept"))
-    rows = docs.withColumn("kept", document_key(docs["doc_id"], docs["text"]))
-    return rows.join(kept, "kept", "left_semi").dropDuplicates(["kept"]).select(*docs.columns)
+    own, name = renamed(docs)
+    rows = own.withColumn("kept", document_key(F.col(name["doc_id"]), F.col(name["text"])))
+    return rows.join(kept, "kept", "left_semi").dropDuplicates(["kept"]).select(*own.columns).toDF(*docs.columns)
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
