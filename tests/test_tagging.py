@@ -1,8 +1,10 @@
 """The join-based tagger agrees with a regular-expression scan of every title."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.operators.tagging import extract_first_term, find_term_mentions, first_mentions
 from tradelens.plans import stages
@@ -123,3 +125,16 @@ def test_species_cooccurrence_matches_brute_force(spark, which, request):
     want = cooccurrence_brute_force(mentions, cleaned)
     got = sorted(tuple(r) for r in species.species_cooccurrence(spark, data_dir).collect())
     assert got == want
+
+
+def test_work_grows_in_proportion_to_title_length(spark):
+    """Made-up titles full of names: twice the text takes about twice the time, and positions stay right."""
+    dictionary = spark.createDataFrame([("red fox",), ("fox",), ("tiger",)], "term string")
+    times = []
+    for n in (4_000, 4_000, 16_000):
+        titles = spark.createDataFrame([("a red fox, " * n + "tiger",)], "title string")
+        began = time.monotonic()
+        got = find_term_mentions(titles, "title", dictionary).groupBy("term").agg(F.count("*").alias("n"), F.max("start").alias("last")).collect()
+        times.append(time.monotonic() - began)
+        assert {r.term: (r.n, r.last) for r in got} == {"red fox": (n, 11 * n - 8), "fox": (n, 11 * n - 4), "tiger": (1, 11 * n + 1)}
+    assert times[2] < 8 * times[1] + 2

@@ -54,3 +54,14 @@ def join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
         term = quoted(k) == F.col("__key_" + k)
         cond = term if cond is None else cond & term
     return left.join(r, cond, how).drop(*["__key_" + k for k in keys])
+
+
+def attach_lookup(df: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """df with the columns of lookup, which has one row for each value of key; NULL where it has none.
+
+    One value of key may hold a large share of df. Its rows are dealt out to `salts` tasks by a hash of
+    spread_by, and the lookup table, the smaller side, is repeated for each.
+    """
+    rows = df.withColumn("__salt", F.pmod(F.xxhash64(quoted(spread_by)), F.lit(salts)).cast("int"))
+    repeated = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.join(repeated, [key, "__salt"], "left").drop("__salt")

@@ -124,7 +124,8 @@ def mean_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return _rows(df, structs)
 
 
-def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
+def pearson(x: Column, y: Column) -> tuple[Column, Column]:
+    """Aggregates: the number of complete pairs, and Pearson's r, NULL below two pairs or without variance."""
     n = F.regr_count(y, x)
     sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
     # Rounding can carry |r| a hair past 1, so it is clamped (greatest and least skip NULL,
@@ -147,7 +148,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None,
     structs = []
     for i, a in enumerate(columns):
         for b in columns[i + 1:]:
-            n, r = _pearson(vals[a], vals[b])
+            n, r = pearson(vals[a], vals[b])
             parts = [F.lit(table_name).cast("string").alias("table_name")] if table_name is not None else []
             structs.append(F.struct(*parts, F.lit(a).alias("left_column"),
                                     F.lit(b).alias("right_column"),
@@ -183,7 +184,7 @@ def cross_correlation(left: DataFrame, right: DataFrame, on: str,
     structs = []
     for i, a in enumerate(left_columns):
         for j, b in enumerate(right_columns):
-            n, r = _pearson(F.col(f"__l{i}"), F.col(f"__r{j}"))
+            n, r = pearson(F.col(f"__l{i}"), F.col(f"__r{j}"))
             structs.append(F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"),
                                     n.cast("bigint").alias("n"), r.alias("pearson")))
     return _rows(joined, structs)

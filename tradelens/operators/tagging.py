@@ -13,8 +13,9 @@ one big alternation slows down with the dictionary size, so matching is a join i
    segment counts of the terms beginning with that segment.
 3. The lower-cased runs are equi-joined to the lower-cased terms.
 
-Work grows with the number of candidate positions, not with text length times dictionary
-size, and nothing is collected to the driver. The dictionary side is joined like any
+A text is cut into blocks of segments before its positions become rows, so a row carries its block
+and a digest of the text, never the whole text. Work grows in proportion to text length and the number
+of candidate positions, not with the dictionary size; only the length of the longest term reaches the driver. The dictionary side is joined like any
 table, so Spark broadcasts it only while its measured size is under the broadcast limit.
 """
 
@@ -27,6 +28,7 @@ from tradelens.functions.columns import NON_WORD_CHAR, WORD_CHAR, quoted
 
 # Matching runs, not the places between them, also keeps characters outside the basic plane whole.
 SEGMENT = f"{WORD_CHAR}+|{NON_WORD_CHAR}+"
+BLOCK = 64
 
 
 def segments(c):
@@ -34,10 +36,6 @@ def segments(c):
     return F.regexp_extract_all(c, F.lit(SEGMENT), F.lit(0))
 
 
-def _is_word_segment(idx):
-    return F.col("segs")[idx].rlike("^" + WORD_CHAR)
-
-
 def build_dictionary(df: DataFrame, column: str, out: str = "term") -> DataFrame:
     """Distinct non-empty values of a column, compared exactly, as a one-column table."""
     c = quoted(column)
@@ -55,6 +53,47 @@ def _prepared_terms(dictionary: DataFrame, term_col: str) -> DataFrame:
                     F.size("_segs").alias("n_segs")))
 
 
+def _keyed(texts: DataFrame, text_col: str) -> DataFrame:
+    """The distinct non-NULL texts, each with a digest that stands for it."""
+    tx = quoted(text_col)
+    return texts.where(tx.isNotNull()).select(tx.alias("text")).distinct().withColumn("key", F.md5("text"))
+
+
+def _blocks(keyed: DataFrame, size: int) -> DataFrame:
+    """Each text in blocks of `size` segments, with the next block behind: key, first, start, segs, final and edges.
+
+    first and start place the block in segments and characters; final tells whether segs reaches the
+    end of the text, and edges whether the text begins and ends with a word character.
+    """
+    cut = keyed.where("text != ''").select(
+        "key", F.array(F.col("text").rlike("^" + WORD_CHAR), F.col("text").rlike(WORD_CHAR + r"\z")).alias("edges"),
+        F.regexp_extract_all("text", F.lit(f"(?:{WORD_CHAR}++|{NON_WORD_CHAR}++){{1,{size}}}+"), F.lit(0)).alias("blocks"))
+    starts = F.aggregate("blocks", F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.element_at(done, -1) + F.length(b))))
+    placed = cut.select("key", "edges", "blocks", starts.alias("starts"))
+    # Two uses of starts keep Spark from computing it anew for each block.
+    rows = F.transform("blocks", lambda b, i: F.struct(
+        (i * size).alias("first"), F.when(i < F.size("starts"), F.get("starts", i)).alias("start"),
+        F.concat(b, F.coalesce(F.get("blocks", i + 1), F.lit(""))).alias("block"), (i + 2 >= F.size("blocks")).alias("final")))
+    return placed.select("key", "edges", F.inline(rows)).select("key", "edges", "first", "start", "final", segments(F.col("block")).alias("segs"))
+
+
+def _mentions(keyed: DataFrame, dictionary: DataFrame, term_col: str) -> DataFrame:
+    """(key, start, term, matched): every occurrence of a dictionary term, the text given by its digest."""
+    terms = _prepared_terms(dictionary, term_col)
+    starts = terms.select("first_key", "n_segs").distinct()
+    size = max(BLOCK, terms.agg(F.max("n_segs")).first()[0] or 1)
+    positions = _blocks(keyed, size).select("*", F.posexplode(F.slice("segs", 1, size)).alias("i", "seg"))
+    end = F.col("i") + F.col("n_segs")
+    runs = (positions.join(starts, F.lower(F.col("seg")) == starts.first_key)
+            .where(end <= F.size("segs"))
+            # A run at an edge of the text needs a word there; elsewhere segments take turns.
+            .where((F.col("first") + F.col("i") > 0) | F.col("edges")[0])
+            .where(~F.col("final") | (end < F.size("segs")) | F.col("edges")[1])
+            .select("key", (F.col("start") + F.length(F.array_join(F.slice("segs", F.lit(1), F.col("i")), "")) + 1).cast("int").alias("start"),
+                    F.array_join(F.slice("segs", F.col("i") + 1, F.col("n_segs")), "").alias("matched")))
+    return runs.join(terms, F.lower(F.col("matched")) == terms.term_key).select("key", "start", "term", "matched")
+
+
 def find_term_mentions(texts: DataFrame, text_col: str, dictionary: DataFrame,
                        term_col: str = "term") -> DataFrame:
     """Every (text, start, term, matched) occurrence of a dictionary term in a text.
@@ -63,33 +102,23 @@ def find_term_mentions(texts: DataFrame, text_col: str, dictionary: DataFrame,
     1-based character position; matched is the text's own spelling; term is the dictionary
     spelling, so terms that differ only in case each give a row. Matches may overlap.
     """
-    terms = _prepared_terms(dictionary, term_col)
-    starts = terms.select("first_key", "n_segs").distinct()
+    keyed = _keyed(texts, text_col)
+    return _mentions(keyed, dictionary, term_col).join(keyed, "key").select("text", "start", "term", "matched")
 
-    tx = quoted(text_col)
-    distinct_texts = texts.where(tx.isNotNull()).select(tx.alias("text")).distinct()
-    segs = distinct_texts.withColumn("segs", segments(F.col("text")))
-    positions = segs.select("text", "segs", F.posexplode("segs").alias("i", "seg"))
-    candidates = positions.join(starts, F.lower(F.col("seg")) == starts.first_key)
-
-    last = F.col("i") + F.col("n_segs") - 1
-    runs = (candidates
-            .where(last < F.size("segs"))
-            # A run starting at the text's first segment needs that segment to be a word;
-            # a run ending at the last segment likewise.
-            .where((F.col("i") > 0) | _is_word_segment(F.lit(0)))
-            .where((last < F.size("segs") - 1) | _is_word_segment(F.size("segs") - 1))
-            .select("text", "segs", "i",
-                    F.array_join(F.slice("segs", F.col("i") + 1, F.col("n_segs")), "")
-                    .alias("matched")))
-    found = runs.join(terms, F.lower(F.col("matched")) == terms.term_key)
-    return found.select(
-        "text",
-        (F.length(F.array_join(F.slice("segs", F.lit(1), F.col("i")), "")) + 1)
-        .cast("int").alias("start"),
-        "term",
-        "matched",
-    )
+
+def _first(mentions: DataFrame, group: str, out_col: str, tie: str) -> DataFrame:
+    if tie == "dictionary":
+        order = F.struct("start", "term")
+    elif tie == "longest":
+        order = F.struct("start", (-F.length("term")).alias("neg_len"), "term")
+    else:
+        raise ValueError("tie must be 'dictionary' or 'longest'")
+    return mentions.groupBy(quoted(group)).agg(F.min_by("matched", order).alias(out_col))
+
+
+def first_of_mentions(mentions: DataFrame, text_col: str = "text", out_col: str = "first_term", tie: str = "dictionary") -> DataFrame:
+    """(text_col, out_col): the first_mentions of texts whose find_term_mentions are known."""
+    return _first(mentions, text_col, out_col, tie)
 
 
 def first_mentions(texts: DataFrame, text_col: str, dictionary: DataFrame,
@@ -100,15 +129,9 @@ def first_mentions(texts: DataFrame, text_col: str, dictionary: DataFrame,
     At one start position the term first in code-point order wins (tie='dictionary'), or
     the longest term, then the first in code-point order (tie='longest').
     """
-    mentions = find_term_mentions(texts, text_col, dictionary, term_col)
-    if tie == "dictionary":
-        order = F.struct("start", "term")
-    elif tie == "longest":
-        order = F.struct("start", (-F.length("term")).alias("neg_len"), "term")
-    else:
-        raise ValueError("tie must be 'dictionary' or 'longest'")
-    return (mentions.groupBy(F.col("text").alias(text_col))
-            .agg(F.min_by("matched", order).alias(out_col)))
+    keyed = _keyed(texts, text_col)
+    first = _first(_mentions(keyed, dictionary, term_col), "key", out_col, tie)
+    return first.join(keyed, "key").select(F.col("text").alias(text_col), out_col)
 
 
 def attach_first_term(df: DataFrame, text_col: str, first: DataFrame, first_col: str,

@@ -239,7 +239,7 @@ def validate_listings(spark: SparkSession, data_dir: str, out: str | None = None
     from tradelens.sources.files import materialize
     from tradelens.workspace import stage_path
 
-    out = out or stage_path(spark, data_dir, "validated")
+    out = out or stage_path(spark, data_dir, "validated", "listings")
     checked = materialize(spark, f"{out}/checked", lambda: validated(spark, data_dir), mode)
     materialize(spark, f"{out}/accepted",
                 lambda: checked.where("valid").drop("valid", "reasons"), mode)

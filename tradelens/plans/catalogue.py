@@ -11,6 +11,7 @@ from tradelens.operators.clean import drop_columns, drop_incomplete
 from tradelens.operators.combine import join_suffixed, union_by_name
 from tradelens.operators.merge import merge_snapshot
 from tradelens.plans.stages import build_catalogue, english_common_names, english_names, source
+from tradelens.operators.similarity import close_pairs
 from tradelens.sources.files import read_csv, write_csv, write_parquet
 from tradelens.workspace import stage_path, state_path
 
@@ -195,7 +196,7 @@ def ingest_use_csv(spark: SparkSession, csv_path: str, out: str, mode: str = "er
 
 def lookup_csv_ingest(spark: SparkSession, data_dir: str, mode: str = "reuse") -> DataFrame:
     """Round-trip taxon_uses through a CSV delivery and ingest it back as typed Parquet."""
-    base = stage_path(spark, data_dir, "use_lookup")
+    base = stage_path(spark, data_dir, "use_lookup", "taxon_uses")
     write_csv(source(spark, data_dir, "taxon_uses"), f"{base}/csv", mode)
     return ingest_use_csv(spark, f"{base}/csv", f"{base}/parquet", mode)
 
@@ -203,3 +204,19 @@ def lookup_csv_ingest(spark: SparkSession, data_dir: str, mode: str = "reuse") -
 def english_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """English names straight from the stored common names (no persisted copy)."""
     return english_names(source(spark, data_dir, "common_names"))
+
+
+def suggest_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The closest backbone species for each source name without a match of its own, for curators to confirm.
+
+    All species at the smallest number of edits are proposed. A name without a species within
+    max_distance edits gives one row without a proposal.
+    """
+    taxonomy = source(spark, data_dir, "taxonomy")
+    names = taxonomy.where(F.col("match_type").isin("NONE", "HIGHERRANK")).select(F.col("db_taxa_name_clean").alias("source_name")).distinct()
+    species = (taxonomy.where(F.col("gbif_rank").isin("SPECIES", "SUBSPECIES")).select("gbif_id", "gbif_name").dropna().distinct()
+               .withColumn("spelling", F.lower("gbif_name")))
+    close = close_pairs(names, "source_name", species, "spelling", max_distance)
+    nearest = close.groupBy("source_name").agg(F.min("distance").alias("distance"))
+    proposals = close.join(nearest, ["source_name", "distance"]).join(species, "spelling")
+    return names.join(proposals, "source_name", "left").select("source_name", "gbif_id", "gbif_name", "distance")

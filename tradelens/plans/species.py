@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.columns import title_words, utc_time
+from tradelens.operators.combine import attach_lookup
 from tradelens.operators.profile import QUANTILE_ACCURACY, group_medians
-from tradelens.operators.tagging import attach_first_term, find_term_mentions, first_mentions
+from tradelens.operators.tagging import attach_first_term, first_mentions
 from tradelens.plans.stages import (
     build_catalogue,
     clean_listings,
@@ -22,9 +23,9 @@ from tradelens.plans.stages import (
     tag_listings,
     tagged_species,
     term_dictionary,
+    title_mentions,
+    title_tags,
 )
-from tradelens.sources.files import materialize
-from tradelens.workspace import stage_path
 
 
 def species_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,19 +194,13 @@ def taxon_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_species_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every species name mentioned in each distinct cleaned title, with its position."""
-    def build():
-        m = find_term_mentions(clean_listings(spark, data_dir), "title", term_dictionary(spark, data_dir))
-        return m.withColumnRenamed("text", "title")
-    return materialize(spark, stage_path(spark, data_dir, "title_mentions"), build)
+    return title_mentions(spark, data_dir)
 
 
 def tag_longest_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts tagged with the first species name, longest name winning a tie."""
-    cleaned = clean_listings(spark, data_dir)
-    first = first_mentions(cleaned, "title", term_dictionary(spark, data_dir), "gbif_common_name",
-                           tie="longest")
-    return attach_first_term(cleaned.select("id", "title"), "title", first, "gbif_common_name",
-                             "gbif_common_name")
+    tags = title_tags(spark, data_dir, tie="longest")
+    return attach_first_term(clean_listings(spark, data_dir).select("id", "title"), "title", tags, "tag", "gbif_common_name")
 
 
 def _pairs(df: DataFrame, sets: str = "s") -> DataFrame:
@@ -375,3 +370,35 @@ def species_seller_concentration(spark: SparkSession, data_dir: str) -> DataFram
     return agg.select("species", "n_adverts", "n_sellers",
                       (F.col("__top") / F.col("n_adverts")).alias("top_share"),
                       (F.col("__sq") / (F.col("n_adverts") * F.col("n_adverts"))).alias("hhi"))
+
+
+def lowest_shared_taxa(names: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(species_name, n_candidates, taxon_rank, taxon_id, taxon_name) for names of one or more species.
+
+    names has distinct rows (species_name, gbif_id). The taxon is the lowest one that all species of a
+    name belong to, by any row of taxonomy; at one rank, the smallest key wins. Without a shared taxon
+    it is NULL.
+    """
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.col(f"id_{rank}").alias("taxon_id"), F.col(f"`{rank}`").alias("taxon_name"))
+                       for i, rank in enumerate(RANKS)])
+    taxa = taxonomy.select(F.col("id_species").alias("gbif_id"), F.inline(levels)).where("taxon_id is not null")
+    sizes = names.groupBy("species_name").agg(F.count(F.lit(1)).alias("n_candidates"))
+    members = taxa.where("gbif_id is not null").select("gbif_id", "level", "taxon_id").distinct()
+    shared = (names.join(members, "gbif_id").groupBy("species_name", "level", "taxon_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+              .join(sizes, ["species_name", "n_candidates"]))
+    lowest = shared.groupBy("species_name").agg(F.max_by(F.struct("level", "taxon_id"), F.struct("level", -F.col("taxon_id"))).alias("t"))
+    labels = taxa.groupBy("level", "taxon_id").agg(F.min("taxon_name").alias("taxon_name"))
+    placed = lowest.select("species_name", "t.*").join(labels, ["level", "taxon_id"])
+    return (sizes.join(placed, "species_name", "left")
+            .select("species_name", "n_candidates", F.get(F.array(*map(F.lit, RANKS)), F.col("level")).alias("taxon_rank"), "taxon_id", "taxon_name"))
+
+
+def advert_taxon_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxon of each advert that names a species: the species, or the lowest taxon shared by all species of that name."""
+    taxonomy = source(spark, data_dir, "taxonomy")
+    known = taxonomy.select(F.col("id_species").alias("gbif_id")).distinct()
+    names = (english_common_names(spark, data_dir).select(F.lower("gbif_common_name").alias("species_name"), "gbif_id").distinct()
+             .where("species_name is not null").join(known, "gbif_id", "left_semi"))
+    adverts = tagged_species(spark, data_dir).where("species is not null").select("id", F.col("species").alias("species_name"))
+    return (attach_lookup(adverts, lowest_shared_taxa(names, taxonomy), "species_name", "id")
+            .select("id", "species_name", F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), "taxon_rank", "taxon_id", "taxon_name"))

@@ -22,12 +22,14 @@ from tradelens.operators.clean import (
     sanitize_columns,
 )
 from tradelens.operators.combine import union_by_name
-from tradelens.operators.tagging import attach_first_term, build_dictionary, first_mentions
+from tradelens.operators.tagging import attach_first_term, build_dictionary, find_term_mentions, first_of_mentions
 from tradelens.functions.columns import utc_time
 from tradelens.operators.merge import merge_new_files
 from tradelens.sources.files import materialize, read_parquet, write_parquet
 from tradelens.workspace import stage_path, state_path, table_path
 
+LOOKUPS = ("taxonomy", "taxon_uses", "common_names")
+
 # Columns the tagged adverts drop before they are stacked on the catalogue.
 TAGGED_DROPPED = ("retrieved", "production_data", "category", "seller_type", "seller_url",
                   "ships_to", "id", "loc_name", "lat", "lon", "country", "score_product",
@@ -57,13 +59,13 @@ def renamed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, data_dir: str, out: str | None = None,
                     mode: str = "reuse") -> DataFrame:
     """Persist the renamed crawl as Parquet and return the stored copy."""
-    out = out or stage_path(spark, data_dir, "ingest_listings")
+    out = out or stage_path(spark, data_dir, "ingest_listings", "listings")
     return write_parquet(renamed_listings(spark, data_dir), out, mode)
 
 
 def distinct_listings(spark: SparkSession, data_dir: str, mode: str = "reuse") -> DataFrame:
     """Renamed crawl without exact duplicate rows; re-crawls of an address all stay."""
-    return materialize(spark, stage_path(spark, data_dir, "distinct_listings"),
+    return materialize(spark, stage_path(spark, data_dir, "distinct_listings", "listings"),
                        lambda: dedup_rows(renamed_listings(spark, data_dir)), mode)
 
 
@@ -77,7 +79,7 @@ def clean(distinct: DataFrame, labels=ANIMAL_LABELS) -> DataFrame:
 def clean_listings(spark: SparkSession, data_dir: str, out: str | None = None,
                    mode: str = "reuse") -> DataFrame:
     """Deduplicated, mean-imputed adverts for real animals or animal body parts, persisted."""
-    out = out or stage_path(spark, data_dir, "clean_listings")
+    out = out or stage_path(spark, data_dir, "clean_listings", "listings")
     return materialize(spark, out, lambda: clean(distinct_listings(spark, data_dir)), mode)
 
 
@@ -90,7 +92,7 @@ def english_names(common_names: DataFrame) -> DataFrame:
 def english_common_names(spark: SparkSession, data_dir: str, out: str | None = None,
                          mode: str = "reuse") -> DataFrame:
     """Persist the English names, with copies of taxonomy and taxon_uses alongside."""
-    out = out or stage_path(spark, data_dir, "lookups")
+    out = out or stage_path(spark, data_dir, "lookups", *LOOKUPS)
     names = materialize(spark, f"{out}/english_common_names",
                         lambda: english_names(source(spark, data_dir, "common_names")), mode)
     for table in ("taxonomy", "taxon_uses"):
@@ -136,8 +138,8 @@ def catalogue(uses: DataFrame, taxonomy: DataFrame, names: DataFrame,
 def build_catalogue(spark: SparkSession, data_dir: str, out: str | None = None,
                     mode: str = "reuse") -> DataFrame:
     """The species-use catalogue, persisted as Parquet."""
-    out = out or stage_path(spark, data_dir, "catalogue")
-    lookups = stage_path(spark, data_dir, "lookups")
+    out = out or stage_path(spark, data_dir, "catalogue", *LOOKUPS)
+    lookups = stage_path(spark, data_dir, "lookups", *LOOKUPS)
     names = english_common_names(spark, data_dir)
     return materialize(
         spark, out,
@@ -152,15 +154,19 @@ def catalogue_keep_names(spark: SparkSession, data_dir: str) -> DataFrame:
                      english_names(source(spark, data_dir, "common_names")), keep_names=True)
 
 
-def title_tags(spark: SparkSession, data_dir: str, mode: str = "reuse") -> DataFrame:
-    """First species name of each distinct cleaned title that names one (title, tag)."""
+def title_mentions(spark: SparkSession, data_dir: str, mode: str = "reuse") -> DataFrame:
+    """Every species name in each distinct cleaned title (title, start, term, matched), persisted for all tags."""
     return materialize(
-        spark, stage_path(spark, data_dir, "title_tags"),
-        lambda: first_mentions(clean_listings(spark, data_dir), "title",
-                               term_dictionary(spark, data_dir), "tag"),
+        spark, stage_path(spark, data_dir, "title_mentions", "listings", "common_names"),
+        lambda: find_term_mentions(clean_listings(spark, data_dir), "title", term_dictionary(spark, data_dir)).withColumnRenamed("text", "title"),
         mode)
 
 
+def title_tags(spark: SparkSession, data_dir: str, tie: str = "dictionary") -> DataFrame:
+    """First species name of each distinct cleaned title that names one (title, tag)."""
+    return first_of_mentions(title_mentions(spark, data_dir), "title", "tag", tie)
+
+
 def tag(cleaned: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the first species name of each title and the fixed use columns; drop the rest."""
     tagged = attach_first_term(cleaned, "title", tags, "tag", "gbif_common_name")
@@ -176,7 +182,7 @@ def tag(cleaned: DataFrame, tags: DataFrame) -> DataFrame:
 def tag_listings(spark: SparkSession, data_dir: str, out: str | None = None,
                  mode: str = "reuse") -> DataFrame:
     """Cleaned adverts tagged with species names, persisted; a rerun reuses the stored tags."""
-    out = out or stage_path(spark, data_dir, "tag_listings")
+    out = out or stage_path(spark, data_dir, "tag_listings", "listings", "common_names")
     return materialize(spark, out,
                        lambda: tag(clean_listings(spark, data_dir), title_tags(spark, data_dir)),
                        mode)
@@ -211,7 +217,7 @@ def unified_dataset(spark: SparkSession, data_dir: str, out: str | None = None,
     """Catalogue and tagged adverts in one table, exported as CSV and JSON Lines."""
     from tradelens.sources.files import write_csv, write_json
 
-    out = out or stage_path(spark, data_dir, "unified")
+    out = out or stage_path(spark, data_dir, "unified", "listings", *LOOKUPS)
     table = materialize(spark, f"{out}/parquet",
                         lambda: unify(build_catalogue(spark, data_dir),
                                       tag_listings(spark, data_dir)), mode)

@@ -9,7 +9,7 @@ from tradelens.functions.columns import seller_key, utc_time
 from tradelens.operators.versions import running_max_before, sessions
 from tradelens.plans.stages import distinct_listings, renamed_listings
 from tradelens.sources.files import read_parquet
-from tradelens.workspace import stage_path
+from tradelens.workspace import state_path
 
 SECONDS_PER_DAY = 86400
 
@@ -133,7 +133,7 @@ def daily_partitioned_archive(spark: SparkSession, data_dir: str, out: str | Non
     day before the write, in parts of Spark's advisory size, so a day has few files and a
     large day still has many writers.
     """
-    out = out or stage_path(spark, data_dir, "daily_archive")
+    out = out or state_path(spark, data_dir, "daily_archive")
     rows = distinct_listings(spark, data_dir)
     day = F.date_format(F.to_date(utc_time(F.col("retrieved"))), "yyyy-MM-dd")
     (rows.withColumn("crawl_day", F.coalesce(day, F.lit("unknown"))).hint("rebalance", "crawl_day")

@@ -156,3 +156,52 @@ def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines folder under a known schema (absent fields become NULL)."""
     return spark.read.schema(schema).json(path)
+
+
+# Types that may differ between files of one table, from narrow to wide.
+WIDENED = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
+
+def reconciled_schema(schemas: dict[str, T.StructType]) -> T.StructType:
+    """One schema for the tables at several paths, with every column that any of them has.
+
+    Columns are matched by name, ignoring case, and named as at the first path in sorted order that has
+    them. Integer types become the widest of them, and float with double becomes double. Any other
+    difference is an error that names the column, its types and their paths.
+    """
+    found: dict[str, tuple[str, dict[str, list[str]]]] = {}
+    for path in sorted(schemas):
+        for field in schemas[path].fields:
+            found.setdefault(field.name.lower(), (field.name, {}))[1].setdefault(field.dataType.simpleString(), []).append(path)
+    fields = []
+    for name, types in found.values():
+        if len(types) == 1:
+            kind = next(iter(types))
+        else:
+            order = next((w for w in WIDENED if set(types) <= set(w)), None)
+            if order is None:
+                raise ValueError(f"column {name} has conflicting types: " + "; ".join(f"{t} in {', '.join(paths)}" for t, paths in types.items()))
+            kind = max(types, key=order.index)
+        fields.append(T.StructField(name, T.StructType.fromDDL(f"x {kind}")[0].dataType))
+    return T.StructType(fields)
+
+
+def read_reconciled(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files or folders with differing columns and types as one table.
+
+    Each path has one schema, which is read first, so a conflict stops the job before any row is read.
+    Paths with the same schema are scanned together. A column is NULL in rows from where it is absent.
+    """
+    schemas = {path: spark.read.parquet(path).schema for path in paths}
+    whole = reconciled_schema(schemas)
+    alike: dict[str, list[str]] = {}
+    for path, schema in schemas.items():
+        alike.setdefault(schema.json(), []).append(path)
+    out = None
+    for group in alike.values():
+        part = spark.read.schema(schemas[group[0]]).parquet(*group)
+        stored = {f.name.lower(): f.name for f in schemas[group[0]].fields}
+        part = part.select(*[(quoted(stored[f.name.lower()]) if f.name.lower() in stored else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in whole.fields])
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -40,26 +40,28 @@ def _named(spark: SparkSession, content: str, name: str) -> str:
     return f"{shared_folder(spark)}/tradelens/{hashlib.sha1(content.encode('utf-8')).hexdigest()[:16]}/{name}"
 
 
-def input_files(spark: SparkSession, data_dir: str) -> str:
-    """Path, size and modification time of everything under data_dir, one request per level."""
+def input_files(spark: SparkSession, path: str) -> str:
+    """Path, size and modification time of a file, or of everything under a folder, one request per level."""
     jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(data_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, pattern = [], data_dir.rstrip("/")
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, pattern = [], path.rstrip("/")
     while True:
-        pattern += "/*"
         level = fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern))
         if level is None or len(level) == 0:
             return "\n".join(found)
         found.append(re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(level)))
+        pattern += "/*"
 
 
-def stage_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of a named stage derived from the tables in data_dir.
+def stage_path(spark: SparkSession, data_dir: str, name: str, *tables: str) -> str:
+    """Folder of a named stage derived from some tables in data_dir.
 
-    The folder depends on the files that are there, so a stage stored before a new crawl file
-    arrived, or before a file was replaced, is never taken for the current one.
+    The folder depends on the files of these tables, so a stage stored before a new crawl file
+    arrived, or before a file was replaced, is never taken for the current one. Changes to other
+    tables leave the stage valid.
     """
-    return _named(spark, f"{data_dir.rstrip('/')}\n{input_files(spark, data_dir)}", name)
+    files = "\n".join(input_files(spark, table_path(data_dir, t)) for t in tables)
+    return _named(spark, f"{data_dir.rstrip('/')}\n{files}", name)
 
 
 def state_path(spark: SparkSession, data_dir: str, name: str) -> str:
