@@ -134,6 +134,24 @@ def test_passages_are_cut_in_any_order(spark):
     assert got[2] == ("own", 90)
 
 
+@pytest.mark.parametrize("most_frequent", [1, 10_000])
+def test_no_passage_of_an_earlier_document_is_left(spark, monkeypatch, most_frequent):
+    monkeypatch.setattr(line_dedup, "MOST_FREQUENT", most_frequent)
+    rng = random.Random(12)
+    lines = [" ".join(f"w{i}x{k}" for k in range(rng.choice([1, 1, 2, 3, 6]))) for i in range(12)]
+    texts = [rng.sample(lines, rng.randrange(1, 12)) for _ in range(150)]
+    made = spark.createDataFrame([(i, "\n\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_shared_lines(made.repartition(5)).collect()}
+    earlier = set()
+    for i, text in enumerate(texts):
+        passages = [tuple(text[a:b]) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len(" ".join(text[a:b]).split()) >= 5]
+        left = [line for line in got[i].text.split("\n") if line]
+        gone = set(text) - set(left)
+        assert gone >= {line for p in passages if p in earlier for line in p} and gone <= {line for t in texts[:i] for line in t}
+        assert (got[i].n_lines, got[i].n_removed) == (len(text), len(gone)) and left == [line for line in text if line not in gone]
+        earlier.update(passages)
+
+
 def test_pages_survive_an_archive(spark, scratch):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"),
              (5, "u", "again"), (None, "n", "alone"), (None, "n", "<p>é</p>"), (7, "v", "x" * 300_000)]

@@ -1,16 +1,19 @@
 """Removing passages of lines that an earlier document already has.
 
-A passage is a run of lines with at least MIN_WORDS words. Every passage is covered by its
-shortest runs that still have MIN_WORDS words, so these are looked up in all documents, and
-those that any earlier document has are deleted, wherever they stand in it. There are at most
-two such runs for each line, however many documents share them. Within a document, the second,
-third and later occurrences of a line or run count as lines and runs of their own.
-
-Lines too short to be a passage can also belong to one that the earlier document has with other
-lines in between. For this, each shared line pairs a document with the first document that has
-it. For each pair, the longest sequence of shared lines in the same order on both sides is the
-alignment. Aligned lines that follow each other form blocks, and blocks of at least MIN_WORDS
-words are deleted as well.
+A passage is a run of lines with at least MIN_WORDS words. Overlapping documents find each other
+through shared lines that are rare: each such line pairs a document with the first one that has it. The
+two are aligned by patience diff, on the longest sequence of shared lines in the same order on both
+sides. Aligned lines that follow each other form blocks, and blocks that are passages are deleted from
+the later document.
+
+An alignment misses passages that come in another order, or that a document has from several others.
+These are covered by their shortest runs of lines that still have MIN_WORDS words, at most two for each
+line. So the lines and runs of all documents are looked up, and what any earlier document has goes as
+well. Within a document, the second, third and later occurrences of a line or run count as lines and
+runs of their own.
+
+The most frequent lines are looked up in a broadcast table of fixed size. Any other line is held by a
+small share of all documents, so no task of the join grows with one line.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import document_key, keep, read, renamed, row_numbers, slices
 
 MIN_WORDS = 5
+RARE = 1000
+MOST_FREQUENT = 10_000
 
 
 def short_runs(lines: list[str], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
@@ -76,21 +81,19 @@ def without_blocks(text: str, shared: list[dict], min_words: int = MIN_WORDS) ->
     """The text without its shared passages and aligned blocks, and the number of lines deleted.
 
     `shared` lists what earlier documents have: at (its number among the line_hashes of the
-    text), other (the first document that has it) and there (its number in that document).
+    text), other (the first document that has it), there (its number in that document) and n (how many
+    documents have it).
     """
     lines = text.split("\n")
     solid = [i for i, line in enumerate(lines) if line.strip()]
     runs = short_runs([lines[i] for i in solid], min_words)
-    gone: set[int] = set()
-    by_other = defaultdict(list)
+    partners = {s["other"] for s in shared if s["n"] <= RARE}
+    by_partner = defaultdict(list)
     for s in shared:
-        if s["at"] < len(solid):
-            by_other[s["other"]].append((s["at"], s["there"]))
-            if len(lines[solid[s["at"]]].split(None, min_words)) >= min_words:
-                gone.add(solid[s["at"]])
-        else:
-            gone.update(solid[slice(*runs[s["at"] - len(solid)])])
-    hit = {at for pairs in by_other.values() for at in aligned(pairs)}
+        if s["at"] < len(solid) and s["other"] in partners:
+            by_partner[s["other"]].append((s["at"], s["there"]))
+    hit = {at for pairs in by_partner.values() for at in aligned(pairs)}
+    gone: set[int] = set()
     block: list[int] = []
     for at in range(len(solid) + 1):
         if at in hit:
@@ -99,6 +102,11 @@ def without_blocks(text: str, shared: list[dict], min_words: int = MIN_WORDS) ->
             if sum(len(lines[i].split()) for i in block) >= min_words:
                 gone.update(block)
             block = []
+    for s in shared:  # what the alignments left
+        if s["at"] >= len(solid):
+            gone.update(solid[slice(*runs[s["at"] - len(solid)])])
+        elif len(lines[solid[s["at"]]].split(None, min_words)) >= min_words:
+            gone.add(solid[s["at"]])
     return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
@@ -129,10 +137,13 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                  .dropDuplicates(["key"]), "lines")
     placed = lines.select("row", "id", "body", F.posexplode("lines").alias("at", "line"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "body", "row", "at")
-    firsts = (placed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select("line", F.col("first.row").alias("other"), F.col("first.at").alias("there")))
-    shared = (placed.select("row", "at", "line").join(firsts, "line").where("row != other").groupBy("row")
-              .agg(F.collect_list(F.struct("at", "other", "there")).alias("shared")))
+    firsts = keep(placed.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+                  .select("line", F.col("first.row").alias("other"), F.col("first.at").alias("there"), "n"), "shared-lines")
+    frequent = F.broadcast(firsts.orderBy(F.desc("n"), "line").limit(MOST_FREQUENT))
+    spread = placed.select("row", "at", "line").join(frequent, "line", "left")
+    rare = spread.where("n is null").select("row", "at", "line").join(firsts, "line")
+    shared = (spread.where("n is not null").unionByName(rare).where("row != other").groupBy("row")
+              .agg(F.collect_list(F.struct("at", "other", "there", "n")).alias("shared")))
     shared = lines.select("row", "key").join(shared, "row").select(F.col("key").alias("shared_key"), "shared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
