@@ -156,7 +156,8 @@ def test_pages_survive_an_archive(spark, scratch):
     pages = [(1, "http://a/\r\nx", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"),
              (5, "u", "again"), (None, "n", "alone"), (None, "n", "<p>é</p>"), (7, "v", "x" * 300_000)]
     table = spark.createDataFrame([(*p, "z") for p in pages], "page_id bigint, url string, html string, digest string")
-    warc.write_archives(table, scratch + "/archive", records_per_file=4)
+    warc.write_archives(table, scratch + "/archive", file_bytes=40_000)
+    assert len([f for f in os.listdir(scratch + "/archive") if f.endswith(".gz")]) > 1
     records = warc.read_archives(spark, scratch + "/archive")
     captures = warc.assemble_captures(records).collect()
     assert records.count() == 3 * len(pages) and len(captures) == len(pages)
@@ -344,6 +345,26 @@ def test_neighbours_reach_the_required_recall(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_clustered_vectors_are_searched_in_few_buckets():
+    rng = np.random.default_rng(2)
+    centres = rng.standard_normal((200, 32))
+    vectors = centres[rng.integers(0, 200, 6000)] + 0.1 * rng.standard_normal((6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    width, probes = neighbours.choose_setting(vectors[:4000])
+    hashing = neighbours.Tables(32, neighbours.TABLES, neighbours.HASHES, width)
+    homes, visited = hashing.buckets(vectors, 1)[:, :, 0], hashing.buckets(vectors[:50], probes)
+    seen = np.array([(homes[:, :, None] == v[None]).any(axis=(1, 2)) for v in visited])
+    near = vectors[:50] @ vectors.T
+    best = np.argsort(-near, axis=1)[:, :6]
+    assert seen.mean() < 0.1 and np.take_along_axis(seen, best, axis=1).mean() >= 0.9
+    assert neighbours.choose_setting(_random_units(4000, 64)) == neighbours.SETTINGS[-1]
+
+
+def _random_units(n, size):
+    rows = np.random.default_rng(3).standard_normal((n, size))
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 @pytest.mark.parametrize("size", [4, 6, 12])
 def test_small_tables_give_all_neighbours(spark, size):
     vectors = np.random.default_rng(size).standard_normal((size, 64))

@@ -8,6 +8,10 @@ reached by crossing one or more steps, in order of the squared distances to be c
 it has seen `probes` buckets of each table. The vectors found there are ranked by exact cosine.
 A query that finds too few vectors in its buckets is compared with all vectors.
 
+How narrow the steps and how few the probes can be depends on the vectors: clustered ones need
+to see little of the table, evenly spread ones most of it. The cheapest setting that finds the
+neighbours within a sample of SAMPLE vectors is used, unless the caller gives one.
+
 Equal vectors are indexed once, with the few smallest ids that can reach a result. A bucket
 with very many vectors or queries is cut into chunks that are compared in separate tasks.
 """
@@ -26,8 +30,10 @@ from tradelens.llm.common import keep, read
 
 TABLES = 4
 HASHES = 6
-WIDTH = 2.0
-PROBES = 60
+SETTINGS = ((0.5, 10), (0.7, 20), (1.0, 30), (1.4, 60), (2.0, 60))
+SAMPLE = 4000
+SAMPLE_QUERIES = 200
+SAMPLE_RECALL = 0.95
 CHUNK = 20_000
 QUERY_STEP = 50
 NEIGHBOURS = 5
@@ -61,6 +67,24 @@ class Tables:
         return out * len(self.directions) + np.arange(len(self.directions))[None, :, None]
 
 
+def choose_setting(sample: np.ndarray, tables: int = TABLES, hashes: int = HASHES, k: int = NEIGHBOURS) -> tuple[float, int]:
+    """The first of the SETTINGS (width, probes) that finds SAMPLE_RECALL of the k nearest vectors within a sample.
+
+    Neighbours in the whole table are closer than in a sample, so they are found at least as often.
+    Without one that good, it is the last setting.
+    """
+    for width, probes in SETTINGS[:-1] if len(sample) > k else ():
+        hashing, queries = Tables(sample.shape[1], tables, hashes, width), sample[:SAMPLE_QUERIES]
+        near = queries @ sample.T
+        near[np.arange(len(queries)), np.arange(len(queries))] = -2
+        best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        homes, visited = hashing.buckets(sample, 1)[:, :, 0], hashing.buckets(queries, min(probes, 3 ** hashes))
+        found = (homes[best][:, :, :, None] == visited[:, None]).any(axis=(2, 3))
+        if found.mean() >= SAMPLE_RECALL:
+            return width, probes
+    return SETTINGS[-1]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
 
@@ -140,13 +164,14 @@ def _compared(index: DataFrame, visits: DataFrame, n: int, chunk: int) -> DataFr
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding",
-            tables: int = TABLES, hashes: int = HASHES, width: float = WIDTH, probes: int = PROBES,
+            tables: int = TABLES, hashes: int = HASHES, setting: tuple[float, int] | None = None,
             chunk: int = CHUNK) -> DataFrame:
     """(query_id, rank, id, score): up to k nearest rows found for each row chosen by is_query.
 
     `is_query` is a condition on the id column. Ties go to the smaller id. Vectors that are NULL
     or zero, hold NULL or non-finite numbers, or differ in length from most others, take no
     part, and neither do rows without an id. Repeated rows count once. Other columns are ignored.
+    `setting` is the width of a step and the number of probes; by default it is chosen by a sample.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
     common = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -157,6 +182,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, id_col: s
     asked = usable.withColumnRenamed("id", id_col).where(is_query).withColumnRenamed(id_col, "id")
     # Equal queries are searched once, under the smallest of their ids.
     searched = asked.groupBy("vector").agg(F.min("id").alias("query"))
+    if setting is None:
+        sample = members.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect()
+        setting = choose_setting(_unit(_matrix(pa.array([bytes(r[0]) for r in sample], pa.binary()))), tables, hashes, k) if sample else SETTINGS[-1]
+    width, probes = setting
     hashing = Tables(size, tables, hashes, width)
     index = (members.mapInArrow(_hashed(hashing, 1), "vector binary, ids array<bigint>, slots array<bigint>")
              .select("vector", "ids", F.explode("slots").alias("slot")))

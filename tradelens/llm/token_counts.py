@@ -1,8 +1,9 @@
 """Token counts with a cache keyed by content and tokenizer version.
 
 Each text is named by a digest of its normalised content (a NULL text is the empty text), and
-the tokenizer by a digest of its file. Stored counts are joined by both digests; only the
-distinct texts without a stored count are encoded, and their counts are appended to the cache.
+the tokenizer by a digest of its file. Stored counts are joined by both digests. Only texts without a
+stored count are brought together and encoded, each once, and their counts are appended to the cache.
+A run whose texts are all known moves no text at all.
 """
 
 from __future__ import annotations
@@ -57,9 +58,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str,
                                              ["content", "n_tokens"])
 
     rows = keep(keyed.select(id_col, F.octet_length("text").cast("long").alias("n_bytes"), "content"), "contents")
-    missing = (keyed.select("content", "text").join(_cached(spark, folder), "content", "left_anti")
-               .dropDuplicates(["content"]))
-    missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(folder)
+    missing = keep(rows.select("content").distinct().join(_cached(spark, folder), "content", "left_anti"), "missing-contents")
+    if not missing.isEmpty():
+        texts = keyed.select("content", "text").join(missing, "content").dropDuplicates(["content"])
+        texts.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(folder)
     return rows.join(_cached(spark, folder), "content").select(id_col, "n_bytes", "n_tokens")
 
 

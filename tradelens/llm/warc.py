@@ -15,6 +15,7 @@ import gzip
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterator
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.common import new_folder, read
 
-RECORDS_PER_FILE = 6000
+FILE_BYTES = 128 << 20
+BATCH_BYTES = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BREAK = "\r\n"
 
@@ -49,14 +51,17 @@ def _record(headers: list[tuple[str, Column | str]], block: Column) -> Column:
     return F.concat(F.concat_ws(BREAK, F.lit("WARC/1.1"), *lines, length), F.lit(BREAK * 2), block)
 
 
-def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write each page as request, response or revisit, and metadata records into a new folder.
 
     Of pages with equal payloads, the one with the largest page_id is the response, and the
     others revisit it. A NULL html is the empty payload. Rows repeated with that page_id are
     all responses; pages without an id are responses unless a page with an id has the payload.
     Line breaks in a url are percent-encoded. Columns other than page_id, url and html are ignored.
+    A file holds about file_bytes before compression, by the mean size of the pages.
     """
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
+    records_per_file = max(3, int(3 * file_bytes / (mean + 2000)))
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), html.alias("html"), base32_sha1(html).alias("digest"),
                          F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"))
@@ -85,18 +90,18 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive file, compressed or not, as rows of RECORD_SCHEMA."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode("utf-8").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
+    """The records of one archive file, compressed or not, as rows of RECORD_SCHEMA, unpacked one at a time."""
+    file = gzip.open(BytesIO(data)) if data[:2] == b"\x1f\x8b" else BytesIO(data)
+    while version := file.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record at byte {file.tell() - len(version)}")
+        lines = [line.decode("utf-8") for line in iter(file.readline, BREAK.encode())]
         headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        block = data[end + 4:end + 4 + int(headers["content-length"])]
-        at = end + 4 + len(block) + 4
+        size = int(headers["content-length"])
+        block = file.read(size)
+        if len(block) < size:
+            raise ValueError(f"the record {headers.get('warc-record-id')} is cut off")
+        file.read(2 * len(BREAK))
         kind, fields, payload = headers["warc-type"], {}, None
         if headers.get("content-type", "").startswith("application/warc-fields"):
             fields = {k.strip(): v.strip() for k, _, v in (x.partition(":") for x in block.decode("utf-8").split("\r\n") if x)}
@@ -118,14 +123,15 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
+                rows, held = [], 0
                 for record in parse_records(content.as_py()):
                     if not payloads:
                         record["payload"] = None
                     rows.append(record)
-                    if len(rows) == 500:
+                    held += len(record["payload"] or b"")
+                    if len(rows) == 500 or held > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD_ARROW)
-                        rows = []
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORD_ARROW)
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, RECORD_SCHEMA)
 
