@@ -3,7 +3,7 @@
 import math
 from datetime import date, datetime
 
-TABLES = ("listings", "taxonomy", "common_names", "taxon_uses", "taxa_names")
+TABLES = ("listings", "taxonomy", "common_names", "taxon_uses", "taxa_names", "listing_prices", "exchange_rates")
 
 
 def norm(v, digits=6):

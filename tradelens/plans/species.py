@@ -372,6 +372,25 @@ def species_seller_concentration(spark: SparkSession, data_dir: str) -> DataFram
                       (F.col("__sq") / (F.col("n_adverts") * F.col("n_adverts"))).alias("hhi"))
 
 
+def _taxa(taxonomy: DataFrame) -> DataFrame:
+    """(gbif_id, level, taxon_id, taxon_name): the taxa of each row, from kingdom (level 0) to species."""
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.col(f"id_{rank}").alias("taxon_id"), F.col(f"`{rank}`").alias("taxon_name"))
+                       for i, rank in enumerate(RANKS)])
+    return taxonomy.select(F.col("id_species").alias("gbif_id"), F.inline(levels)).where("taxon_id is not null")
+
+
+def taxon_members(taxonomy: DataFrame) -> DataFrame:
+    """(gbif_id, level, taxon_id): the taxa that each species belongs to by any row of taxonomy."""
+    return _taxa(taxonomy).where("gbif_id is not null").select("gbif_id", "level", "taxon_id").distinct()
+
+
+def candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(species_name, gbif_id): the species in taxonomy that each lower-cased English name may mean."""
+    known = source(spark, data_dir, "taxonomy").select(F.col("id_species").alias("gbif_id")).distinct()
+    return (english_common_names(spark, data_dir).select(F.lower("gbif_common_name").alias("species_name"), "gbif_id").distinct()
+            .where("species_name is not null").join(known, "gbif_id", "left_semi").select("species_name", "gbif_id"))
+
+
 def lowest_shared_taxa(names: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(species_name, n_candidates, taxon_rank, taxon_id, taxon_name) for names of one or more species.
 
@@ -379,15 +398,11 @@ def lowest_shared_taxa(names: DataFrame, taxonomy: DataFrame) -> DataFrame:
     name belong to, by any row of taxonomy; at one rank, the smallest key wins. Without a shared taxon
     it is NULL.
     """
-    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.col(f"id_{rank}").alias("taxon_id"), F.col(f"`{rank}`").alias("taxon_name"))
-                       for i, rank in enumerate(RANKS)])
-    taxa = taxonomy.select(F.col("id_species").alias("gbif_id"), F.inline(levels)).where("taxon_id is not null")
     sizes = names.groupBy("species_name").agg(F.count(F.lit(1)).alias("n_candidates"))
-    members = taxa.where("gbif_id is not null").select("gbif_id", "level", "taxon_id").distinct()
-    shared = (names.join(members, "gbif_id").groupBy("species_name", "level", "taxon_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    shared = (names.join(taxon_members(taxonomy), "gbif_id").groupBy("species_name", "level", "taxon_id").agg(F.count(F.lit(1)).alias("n_candidates"))
               .join(sizes, ["species_name", "n_candidates"]))
     lowest = shared.groupBy("species_name").agg(F.max_by(F.struct("level", "taxon_id"), F.struct("level", -F.col("taxon_id"))).alias("t"))
-    labels = taxa.groupBy("level", "taxon_id").agg(F.min("taxon_name").alias("taxon_name"))
+    labels = _taxa(taxonomy).groupBy("level", "taxon_id").agg(F.min("taxon_name").alias("taxon_name"))
     placed = lowest.select("species_name", "t.*").join(labels, ["level", "taxon_id"])
     return (sizes.join(placed, "species_name", "left")
             .select("species_name", "n_candidates", F.get(F.array(*map(F.lit, RANKS)), F.col("level")).alias("taxon_rank"), "taxon_id", "taxon_name"))
@@ -395,10 +410,6 @@ def lowest_shared_taxa(names: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def advert_taxon_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxon of each advert that names a species: the species, or the lowest taxon shared by all species of that name."""
-    taxonomy = source(spark, data_dir, "taxonomy")
-    known = taxonomy.select(F.col("id_species").alias("gbif_id")).distinct()
-    names = (english_common_names(spark, data_dir).select(F.lower("gbif_common_name").alias("species_name"), "gbif_id").distinct()
-             .where("species_name is not null").join(known, "gbif_id", "left_semi"))
     adverts = tagged_species(spark, data_dir).where("species is not null").select("id", F.col("species").alias("species_name"))
-    return (attach_lookup(adverts, lowest_shared_taxa(names, taxonomy), "species_name", "id")
+    return (attach_lookup(adverts, lowest_shared_taxa(candidate_names(spark, data_dir), source(spark, data_dir, "taxonomy")), "species_name", "id")
             .select("id", "species_name", F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates"), "taxon_rank", "taxon_id", "taxon_name"))

@@ -47,8 +47,11 @@ TAGGED_SUBCATEGORY_DEFAULT = "dead (whole animal)"
 
 
 def source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A source table as stored."""
-    return read_parquet(spark, table_path(data_dir, table))
+    """A source table as stored, with every column that any of its files has.
+
+    Files that give one column different types stop the job; read_reconciled settles such differences.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(table_path(data_dir, table))
 
 
 def renamed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
