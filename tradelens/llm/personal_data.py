@@ -131,21 +131,23 @@ def estimate(patterns: list[tuple[str, tuple[int, ...], int]]) -> list[float]:
     """The probability that candidates with these votes are personal data, by expectation-maximisation.
 
     Each pattern is a kind, its votes (1, 0 or -1 by labeler) and a count. Labelers are taken as
-    independent given the truth; the start is the mean vote, and all counts are smoothed.
+    independent given the truth, and a labeler that abstains says nothing; the start is the mean
+    vote, and all counts are smoothed.
     """
     truth = [min(0.95, max(0.05, 0.5 + sum(votes) / (2 * len(votes)))) for _, votes, _ in patterns]
     for _ in range(EM_ROUNDS if patterns else 0):
         share = {kind: [1.0, 1.0] for kind, _, _ in patterns}
-        says = [[{1: 1.0, 0: 1.0, -1: 2.0}, {1: 2.0, 0: 1.0, -1: 1.0}] for _ in patterns[0][1]]
+        says = [[{1: 1.0, -1: 2.0}, {1: 2.0, -1: 1.0}] for _ in patterns[0][1]]
         for (kind, votes, n), p in zip(patterns, truth):
             for y, weight in ((0, n * (1 - p)), (1, n * p)):
                 share[kind][y] += weight
                 for labeler, vote in zip(says, votes):
-                    labeler[y][vote] += weight
+                    if vote:
+                        labeler[y][vote] += weight
         for i, (kind, votes, _) in enumerate(patterns):
             odds = math.log(share[kind][1] / share[kind][0])
             for labeler, vote in zip(says, votes):
-                odds += math.log(labeler[1][vote] / sum(labeler[1].values())) - math.log(labeler[0][vote] / sum(labeler[0].values()))
+                odds += 0 if not vote else math.log(labeler[1][vote] / sum(labeler[1].values())) - math.log(labeler[0][vote] / sum(labeler[0].values()))
             truth[i] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return truth
 
