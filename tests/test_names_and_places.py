@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import tradelens
 from tradelens.operators.combine import attach_lookup
 from tradelens.operators.similarity import close_pairs
 from tradelens.plans import release, species, stages
@@ -93,7 +94,7 @@ def test_the_secret_is_in_no_written_file(sf001, scratch):
     secret = "made-up-secret-for-this-test"
     os.makedirs(scratch + "/events")
     done = subprocess.run([sys.executable, "-c", SCRIPT, sf001, scratch], input=secret, text=True, capture_output=True,
-                          env={**os.environ, "PYTHONPATH": os.getcwd()}, timeout=300)
+                          env={**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(tradelens.__file__))}, timeout=300)
     assert done.returncode == 0, done.stderr[-3000:]
     inner, outer = (bytes(b ^ x for b in secret.encode().ljust(64, b"\0")) for x in (0x36, 0x5C))
     texts, n_files = [done.stdout.encode(), done.stderr.encode()], 0
