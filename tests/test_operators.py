@@ -5,8 +5,10 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tradelens.functions.columns import utc_day, utc_hour, utc_time
 from tradelens.operators.clean import dedup_rows, fill_missing, impute_mean, select_numeric
 from tradelens.operators.combine import join_suffixed, union_by_name
 from tradelens.operators.graph import bipartite_components
@@ -231,3 +233,17 @@ def test_last_per_key_follows_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {k: max(s for s in range(n) if s % 10 == k) for k in range(10)}
+
+
+@pytest.fixture()
+def far_away(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_crawl_times_are_utc_in_any_session(spark, far_away):
+    rows = spark.createDataFrame([("2023-11-05 01:30:00",), ("2023-09-03 23:59:59",), ("soon",), (None,)], "t string")
+    time = utc_time(F.col("t"))
+    got = rows.select(F.unix_seconds(time), utc_day(time).cast("string"), F.unix_seconds(utc_hour(time))).collect()
+    assert [tuple(r) for r in got] == [(1699147800, "2023-11-05", 1699146000), (1693785599, "2023-09-03", 1693782000), (None,) * 3, (None,) * 3]

@@ -89,8 +89,18 @@ def decimal_text(c: Column) -> Column:
 
 
 def utc_time(c: Column) -> Column:
-    """Parse crawl time text as a UTC timestamp; NULL when NULL or unreadable."""
-    return F.try_to_timestamp(c, F.lit(CRAWL_TIME_FORMAT))
+    """Parse crawl time text as a UTC timestamp, whatever the session's time zone; NULL when NULL or unreadable."""
+    return F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(CRAWL_TIME_FORMAT + " XXX"))
+
+
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp; to_date would give that of the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def utc_hour(time: Column | str) -> Column:
+    """The start of a timestamp's hour in UTC."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
 
 
 def seller_key(c: Column) -> Column:

@@ -11,6 +11,7 @@ from tradelens.functions.columns import (
     is_animal_label,
     is_missing,
     quoted,
+    utc_day,
     utc_time,
 )
 from tradelens.operators.clean import fill_missing, preview, select_numeric
@@ -118,12 +119,12 @@ def daily_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (renamed_listings(spark, data_dir)
             .select("id", "url", "label_product", utc_time(F.col("retrieved")).alias("ts"))
             .where(F.col("ts").isNotNull())
-            .withColumn("day", F.to_date("ts")))
+            .withColumn("day", utc_day("ts")))
     per_day = rows.groupBy("day").agg(
         F.count_distinct("id").alias("n_records"),
         F.count_distinct(F.when(is_animal_label(F.col("label_product")), F.col("id"))).alias("n_animal"))
     first_days = (rows.groupBy("url").agg(F.min("ts").alias("first_ts"))
-                  .groupBy(F.to_date("first_ts").alias("day")).agg(F.count(F.lit(1)).alias("n_new_urls")))
+                  .groupBy(utc_day("first_ts").alias("day")).agg(F.count(F.lit(1)).alias("n_new_urls")))
     return (per_day.join(first_days, "day", "left")
             .select("day", "n_records", F.coalesce("n_new_urls", F.lit(0)).cast("bigint").alias("n_new_urls"),
                     "n_animal"))
@@ -187,7 +188,7 @@ def monthly_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, urls and animal rows per category and month, per category, and overall."""
     d = (distinct_listings(spark, data_dir)
          .select("category", "url", "label",
-                 F.trunc(F.to_date(utc_time(F.col("retrieved"))), "month").alias("month")))
+                 F.trunc(utc_day(utc_time(F.col("retrieved"))), "month").alias("month")))
     cube = d.rollup("category", "month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("url").alias("n_urls"),
         F.count_if(F.col("label") == "animal product").alias("n_animal"),

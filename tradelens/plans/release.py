@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import seller_key, utc_time
+from tradelens.functions.columns import seller_key, utc_day, utc_time
 from tradelens.plans.stages import tagged_species
 from tradelens.sources.files import read_csv, write_csv
 from tradelens.workspace import state_path
@@ -44,7 +44,7 @@ def public_release(spark: SparkSession, data_dir: str, secret: str | None = None
     """
     secret = secret or os.environ.get(SECRET_VARIABLE) or secrets.token_hex(32)
     out = out or state_path(spark, data_dir, f"public_release/{uuid.uuid4().hex}")
-    month = F.trunc(F.to_date(utc_time(F.col("retrieved"))), "month")
+    month = F.trunc(utc_day(utc_time(F.col("retrieved"))), "month")
     released = tagged_species(spark, data_dir).select(
         "id", pseudonym(seller_key(F.col("seller")), secret).alias("seller_code"), month.alias("month"), "domain", "country", "label_product",
         "species", "price_usd")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import title_words, utc_time
+from tradelens.functions.columns import title_words, utc_day, utc_time
 from tradelens.operators.combine import attach_lookup
 from tradelens.operators.profile import QUANTILE_ACCURACY, group_medians
 from tradelens.operators.tagging import attach_first_term, first_mentions
@@ -246,7 +246,7 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_species_counts(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Adverts per species and day, and over that day and the days - 1 before it."""
     rows = species_adverts(spark, data_dir).where(F.col("ts").isNotNull())
-    daily = rows.groupBy("species", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
+    daily = rows.groupBy("species", utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
     w = (Window.partitionBy("species").orderBy(F.unix_date("day"))
          .rangeBetween(-(days - 1), 0))
     return daily.withColumn("n_7d", F.sum("n_day").over(w))
@@ -259,7 +259,7 @@ def species_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("species").agg(
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
         F.min_by("domain", first).alias("first_domain"), F.min_by("url", first).alias("first_url"),
-        F.count_distinct(F.to_date("ts")).alias("n_days"))
+        F.count_distinct(utc_day("ts")).alias("n_days"))
 
 
 def species_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def new_species_per_domain_week(spark: SparkSession, data_dir: str) -> DataFrame
     firsts = rows.groupBy("domain", "species").agg(
         F.min("ts").alias("first_seen"), F.min_by("url", first).alias("first_url"),
         F.min_by("seller", first).alias("first_seller"))
-    return firsts.select(F.to_date(F.date_trunc("week", "first_seen")).alias("week"), "domain", "species",
+    return firsts.select(F.trunc(utc_day("first_seen"), "week").alias("week"), "domain", "species",
                          "first_seen", "first_url", "first_seller")
 
 
@@ -316,7 +316,7 @@ def species_monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame
     p = F.col("price_usd")
     rows = (species_adverts(spark, data_dir)
             .where(F.col("ts").isNotNull() & (p > 0) & ~F.isnan(p) & (p < F.lit(float("inf"))))
-            .select("species", F.trunc(F.to_date("ts"), "month").alias("month"), "price_usd", "seller"))
+            .select("species", F.trunc(utc_day("ts"), "month").alias("month"), "price_usd", "seller"))
     stats = rows.groupBy("species", "month").agg(
         F.count(F.lit(1)).alias("n_prices"), F.count_distinct("seller").alias("n_sellers"),
         F.avg("price_usd").alias("mean_price"), F.min("price_usd").alias("min_price"),

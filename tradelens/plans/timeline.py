@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import seller_key, utc_time
+from tradelens.functions.columns import seller_key, utc_day, utc_time
 from tradelens.operators.versions import running_max_before, sessions
 from tradelens.plans.stages import distinct_listings, renamed_listings
 from tradelens.sources.files import read_parquet
@@ -55,7 +55,7 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("url").agg(
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
         F.count_distinct("id").alias("n_crawls"),
-        F.datediff(F.to_date(F.max("ts")), F.to_date(F.min("ts"))).alias("days_online"),
+        F.datediff(utc_day(F.max("ts")), utc_day(F.min("ts"))).alias("days_online"),
         F.min_by("price_usd", order).alias("first_price"),
         F.max_by("price_usd", order).alias("last_price"),
         F.min_by("domain", order).alias("first_domain"))
@@ -75,7 +75,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_seconds: int =
 def domain_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each marketplace's rows per day, its share and rank that day and the change since the day before."""
     d = (distinct_listings(spark, data_dir)
-         .select("domain", F.to_date(utc_time(F.col("retrieved"))).alias("day"))
+         .select("domain", utc_day(utc_time(F.col("retrieved"))).alias("day"))
          .where(F.col("day").isNotNull()))
     counts = d.groupBy("day", "domain").agg(F.count(F.lit(1)).alias("n_rows"))
     w = Window.partitionBy("day")
@@ -92,8 +92,8 @@ def marketplace_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (renamed_listings(spark, data_dir)
             .select("domain", "url", utc_time(F.col("retrieved")).alias("ts"))
             .where(F.col("ts").isNotNull())
-            .withColumn("week", F.to_date(F.date_trunc("week", "ts"))))
-    first_week = rows.groupBy("url").agg(F.to_date(F.date_trunc("week", F.min("ts"))).alias("__first"))
+            .withColumn("week", F.trunc(utc_day("ts"), "week")))
+    first_week = rows.groupBy("url").agg(F.trunc(utc_day(F.min("ts")), "week").alias("__first"))
     weekly = (rows.select("domain", "week", "url").distinct()
               .join(first_week, "url")
               .groupBy("domain", "week")
@@ -111,7 +111,7 @@ def seller_weekly_new(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(seller_key(F.col("seller")).alias("k"), utc_time(F.col("retrieved")).alias("ts"))
             .where(F.col("k").isNotNull() & F.col("ts").isNotNull()))
     first = rows.groupBy("k").agg(F.min("ts").alias("first"))
-    return (first.groupBy(F.to_date(F.date_trunc("week", "first")).alias("week_start"))
+    return (first.groupBy(F.trunc(utc_day("first"), "week").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("n_new_sellers")))
 
 
@@ -135,7 +135,7 @@ def daily_partitioned_archive(spark: SparkSession, data_dir: str, out: str | Non
     """
     out = out or state_path(spark, data_dir, "daily_archive")
     rows = distinct_listings(spark, data_dir)
-    day = F.date_format(F.to_date(utc_time(F.col("retrieved"))), "yyyy-MM-dd")
+    day = F.date_format(utc_day(utc_time(F.col("retrieved"))), "yyyy-MM-dd")
     (rows.withColumn("crawl_day", F.coalesce(day, F.lit("unknown"))).hint("rebalance", "crawl_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("crawl_day").parquet(out))

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.columns import ANIMAL_LABELS, utc_time
+from tradelens.functions.columns import ANIMAL_LABELS, utc_hour, utc_time
 from tradelens.operators.clean import sanitize_columns
 from tradelens.operators.tagging import extract_first_term
 from tradelens.operators.versions import latest_per_key
@@ -151,7 +151,7 @@ def hourly_counts_stream(spark: SparkSession, source: str, out: str) -> None:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         facts = (batch.select("domain", "id", "url", (F.col("label") == "animal product").alias("animal"),
-                              F.date_trunc("hour", utc_time(F.col("retrieved"))).alias("hour_start"))
+                              utc_hour(utc_time(F.col("retrieved"))).alias("hour_start"))
                  .where(F.col("hour_start").isNotNull()).persist())
         cells = facts.select("domain", "hour_start").distinct()
         hours = [row[0] for row in facts.select(F.date_format("hour_start", "yyyy-MM-dd-HH")).distinct().collect()]
