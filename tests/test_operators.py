@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import walk_with_restart
 from tradelens.functions.columns import utc_day, utc_hour, utc_time
 from tradelens.operators.clean import dedup_rows, fill_missing, impute_mean, select_numeric
 from tradelens.operators.combine import join_suffixed, union_by_name
-from tradelens.operators.graph import bipartite_components
+from tradelens.operators.graph import bipartite_components, closeness_to_seeds
 from tradelens.operators.merge import merge_counts, merge_snapshot
 from tradelens.operators.profile import approx_quantiles, correlation_matrix, profile_missing
 from tradelens.operators.sampling import stratified_sample
@@ -152,6 +153,27 @@ def test_components_match_union_find(spark):
             assert got[n] == min(members)
 
 
+def test_closeness_solves_the_walk(spark):
+    rng = random.Random(7)
+    edges = [(f"n{rng.randint(0, 60)}", f"v{rng.randint(0, 80)}") for _ in range(120)]
+    edges += [(f"n{i}", "hot") for i in range(0, 40)] + edges[:20]
+    chain = [(f"c{i + d}", f"w{i}") for i in range(30) for d in (0, 1)]
+    apart = [("x1", "y1"), ("x2", "y1"), ("own", "only")]
+    seeds = ["n1", "n2", "n2", "c0", "own", "without edges", None]
+    got = closeness_to_seeds(spark.createDataFrame(edges + chain + apart + [(None, "hot"), ("n1", None)], "node string, via string"),
+                             spark.createDataFrame([(s,) for s in seeds], "node string"), "node", "via").collect()
+    want = walk_with_restart(set(edges + chain + apart), set(seeds) - {None})
+    assert {r.node: r.hops for r in got} == {n: hops for n, (_, hops) in want.items()} and len(got) == len(want)
+    assert want["c30"][1] == 30 and all(abs(r.score - want[r.node][0]) <= 1e-9 for r in got)
+
+
+def test_closeness_without_seeds_or_edges(spark):
+    edges, seeds = spark.createDataFrame([("a", "v")], "node string, via string"), spark.createDataFrame([("b",)], "node string")
+    assert closeness_to_seeds(edges, seeds.limit(0), "node", "via").collect() == []
+    alone = closeness_to_seeds(edges.limit(0), seeds, "node", "via").first()
+    assert (alone.node, alone.hops) == ("b", 0) and abs(alone.score - 0.15) < 1e-9
+
+
 def test_near_duplicates_group_copies(spark):
     rows = [("u1", "Ivory tusk carving antique very rare item"),
             ("u2", "Ivory tusk carving antique very rare item"),

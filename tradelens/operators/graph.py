@@ -1,4 +1,4 @@
-"""Connected components of large graphs, by alternating star contractions."""
+"""Connected components of large graphs, and closeness to chosen nodes."""
 
 from __future__ import annotations
 
@@ -60,3 +60,56 @@ def bipartite_components(edges: DataFrame, node_col: str, via_col: str) -> DataF
          .where("node is not null and via is not null").distinct())
     hubs = e.groupBy("via").agg(F.min("node").alias("hub"))
     return connected_components(e.join(hubs, "via"), "node", "hub").withColumnRenamed("node", node_col)
+
+
+def closeness_to_seeds(edges: DataFrame, seeds: DataFrame, node_col: str, via_col: str,
+                       damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """(node, score, hops): how close each node that a path joins to a seed is to all seeds.
+
+    A random walk steps from nodes to their vias and back, each time along any edge alike, and
+    with probability 1 - damping starts again at a random seed. A node's score is the
+    probability to find the walk there; hops counts the vias on the shortest path from a seed.
+    Repeated edges count once, rows with a NULL end or seed are ignored, and a seed without
+    edges keeps its share of the starts. Without seeds there are no rows.
+
+    Two steps of the walk, from nodes to nodes, have eigenvalues between 0 and 1, so Chebyshev
+    iteration settles the linear system in about 20 rounds where the walk itself needs over
+    100. Scores miss the exact solution by at most `tolerance` in total. Rounds go on until they
+    reach no further node. A round passes sums along the edges, so a via of very many nodes
+    never forms pairs, and nodes that no seed reaches take no part.
+    """
+    shared_folder(edges.sparkSession)
+    pairs = (edges.select(quoted(node_col).alias("node"), quoted(via_col).alias("via"))
+             .where("node is not null and via is not null").distinct().checkpoint())
+    sizes = pairs.groupBy("via").agg(F.count("*").alias("n_nodes"))
+    sized = pairs.join(sizes, "via")
+    # A via of one node leads back to it, so these edges shrink to one share per node.
+    nodes = sized.groupBy("node").agg(F.count("*").alias("n_vias"), (F.count_if(F.col("n_nodes") == 1) / F.count("*")).alias("back"))
+    links = sized.where("n_nodes > 1").join(nodes, "node").checkpoint()
+    starts = seeds.select(quoted(node_col).alias("node")).where("node is not null").distinct().checkpoint()
+    n_seeds = starts.count()
+    if n_seeds == 0:
+        return starts.select("node", F.lit(0.0).alias("score"), F.lit(0).alias("hops")).withColumnRenamed("node", node_col)
+
+    two_steps = damping ** 2
+    centre, radius = 1 - two_steps / 2, two_steps / 2
+    share = (1 - damping) / n_seeds
+    state = (starts.join(nodes.select("node", "back"), "node", "left")
+             .select("node", F.coalesce("back", F.lit(0.0)).alias("back"), F.lit(0).alias("hops"), F.lit(0.0).alias("score"),
+                     F.lit(share / centre).alias("step"), F.lit(share).alias("rest")))
+    weight, reached, before, rest = radius / centre, n_seeds, 0, 1.0
+    while reached != before or rest > tolerance * (1 - two_steps):
+        at_vias = (links.join(state.select("node", "step", "hops"), "node").groupBy("via")
+                   .agg((F.sum(F.col("step") / F.col("n_vias")) / F.first("n_nodes")).alias("gain"), (F.min("hops") + 1).alias("hops")))
+        passed = (links.join(at_vias, "via").groupBy("node")
+                  .agg(F.first("back").alias("back"), F.min("hops").alias("hops"), F.sum("gain").alias("gain")))
+        summed = (state.unionByName(passed, allowMissingColumns=True).groupBy("node")
+                  .agg(F.max("back").alias("back"), F.min("hops").alias("hops"),
+                       *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("score", "step", "rest", "gain")]))
+        next_weight = 1 / (2 * centre / radius - weight)
+        left = F.col("rest") - F.col("step") + two_steps * (F.col("gain") + F.col("back") * F.col("step"))
+        state = (summed.select("node", "back", "hops", (F.col("score") + F.col("step")).alias("score"), "step", left.alias("rest"))
+                 .withColumn("step", next_weight * weight * F.col("step") + 2 * next_weight / radius * F.col("rest")).checkpoint())
+        weight, before = next_weight, reached
+        reached, rest = state.agg(F.count("*"), F.sum(F.abs("rest"))).first()
+    return state.select(F.col("node").alias(node_col), "score", "hops")
