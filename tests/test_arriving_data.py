@@ -4,12 +4,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.operators import merge
 from tradelens.operators.graph import bipartite_components
 from tradelens.operators.tagging import extract_first_term
 from tradelens.plans import catalogue, stages
-from tradelens.sources.files import write_csv
+from tradelens.sources.files import read_csv, write_csv
 from tradelens.streaming import listings as streams
 from tradelens.workspace import state_path
 
@@ -127,6 +128,8 @@ def test_letters_outside_the_basic_plane_are_word_characters(spark):
     assert {r.title for r in found.where("tag is not null").collect()} == {"😀fox", "a 𠮷 fox"}
 
 
-def test_text_equal_to_the_null_marker_is_not_lost(spark, scratch):
-    with pytest.raises(Exception, match="NULL marker"):
-        write_csv(spark.createDataFrame([("\\N",)], "t string"), scratch + "/csv")
+def test_texts_like_the_null_marker_are_kept(spark, scratch):
+    texts = [(t,) for t in (None, "", "N", "\\", "\\N", "\\\\N", "\\\\\\N", "\\N\n", "a\\N", "\\Na")]
+    write_csv(spark.createDataFrame(texts, "t string"), scratch + "/csv")
+    for back in (read_csv(spark, scratch + "/csv"), read_csv(spark, scratch + "/csv", StructType().add("t", "string"))):
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(texts, key=repr)

@@ -99,7 +99,8 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
 
 # CSV options that make a write and read round trip exact: quoted fields with escaped
 # quotes, white space kept, values spanning lines, and '' distinct from NULL. NULL is
-# written as the marker \N; a text equal to that marker could not be told from NULL and fails.
+# written as the marker \N. A text of that form, however many backslashes it has, is written
+# with one more, which reading takes away again.
 CSV_NULL_MARKER = "\\N"
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -121,14 +122,17 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _with_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(quoted(c), pattern, replacement) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write a folder of CSV parts with a header row; NULL is written as CSV_NULL_MARKER."""
     save_mode = _should_write(df.sparkSession, path, mode)
     if save_mode is not None:
-        texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        checked = df.withColumns({c: F.when(quoted(c) == CSV_NULL_MARKER, F.raise_error(F.lit(f"{c} holds the text {CSV_NULL_MARKER}, the NULL marker")))
-                                  .otherwise(quoted(c)) for c in texts})
-        checked.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
+        marked = _with_texts(df, r"^(\\+N)\z", r"\\$1")
+        marked.write.mode(save_mode).options(**CSV_WRITE_OPTIONS).option("nullValue", CSV_NULL_MARKER).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -143,7 +147,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _with_texts(reader.csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def write_json(df: DataFrame, path: str, mode: str = "error") -> None:
