@@ -65,3 +65,17 @@ def test_a_restarted_stream_gives_the_batch_result(spark, scratch, sf001, stream
     got = run(spark, scratch, out=out)
     want = batch(spark, sanitize_columns(rows), dictionary)
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_merged_batches_hold_every_row_once(spark, scratch):
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    assert streams.read_merged(spark, scratch + "/t", total, "k int, n bigint").count() == 0
+    for b in range(9):
+        batch = spark.createDataFrame([(b % 2, 10 ** b), (b % 2, 10 ** b)], "k int, n bigint")
+        for _ in range(1 + b % 3):  # some batches are played again
+            streams.write_merged(batch, scratch + "/t", b, total)
+        got = dict(map(tuple, streams.read_merged(spark, scratch + "/t", total).collect()))
+        assert got == {k: sum(2 * 10 ** i for i in range(k, b + 1, 2)) for k in {i % 2 for i in range(b + 1)}}
+    assert [len(streams._holders(0, n)) for n in (1, 7, 8, 1000, 1024)] == [1, 3, 1, 6, 1]

@@ -5,7 +5,8 @@ ids seen before with Spark's stateful dropDuplicates (restored from the checkpoi
 restart), and hands each micro-batch to foreachBatch. A batch writes only into folders
 named by its batch id, with overwrite, so replaying a batch after a failure rewrites the
 same folder with the same rows: nothing is lost or written twice. Readers take the union
-of the batch folders (merge on read).
+of the batch folders (merge on read). Tables that are read again with each batch are merged
+as they grow, so that a reader opens few folders however long the stream has run.
 
 Each job's (spark, data_dir) form streams the stored listings table to the end with an
 availableNow trigger and returns the resulting table; the *_stream functions take any
@@ -69,6 +70,40 @@ def read_batches(spark: SparkSession, folder: str, schema: str | None = None) ->
     return (reader if schema is None else reader.schema(schema)).parquet(*done)
 
 
+def _holders(start: int, end: int) -> list[int]:
+    """The merged batches that together hold every batch from start up to, but without, end."""
+    held = []
+    while end > start:
+        held.append(end - 1)
+        end &= end - 1
+    return held
+
+
+def write_merged(batch: DataFrame, folder: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write a batch merged with some of those before it: every second batch takes in one, every fourth three, and so on.
+
+    A row is written once for each doubling of the number of batches, not with every batch, and
+    a reader opens at most one folder for each doubling. Only earlier folders are read, so a
+    batch can be replayed. `merge` must give the same for merged parts as for all their rows.
+    """
+    earlier = [_batch_path(folder, b) for b in _holders(batch_id & (batch_id + 1), batch_id)]
+    if earlier:
+        stored = batch.sparkSession.read.option("mergeSchema", "true").parquet(*earlier)
+        batch = batch.unionByName(stored, allowMissingColumns=True)
+    merge(batch).write.mode("overwrite").parquet(_batch_path(folder, batch_id))
+
+
+def read_merged(spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], schema: str | None = None) -> DataFrame:
+    """All batches of write_merged as one table (empty table of schema if there are none)."""
+    pattern, fs = _hadoop_path(spark, f"{folder}/{BATCH_COL}=*/_SUCCESS")
+    done = [int(status.getPath().getParent().getName().split("=")[1]) for status in fs.globStatus(pattern) or []]
+    if not done:
+        return read_batches(spark, folder, schema).drop(BATCH_COL)
+    held = [_batch_path(folder, b) for b in _holders(0, max(done) + 1)]
+    rows = spark.read.option("mergeSchema", "true").parquet(*held)
+    return rows if len(held) == 1 else merge(rows)
+
+
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through handler, then stop; resumes from checkpoint."""
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -102,33 +137,27 @@ def stream_ingest_listings(spark: SparkSession, data_dir: str, source: str | Non
 
 # ---------------------------------------------------------------- current state
 
-def _current_order(df: DataFrame):
-    return [utc_time(F.col("retrieved")), F.col("id")]
+def latest_crawls(rows: DataFrame) -> DataFrame:
+    """For each url the row of its latest crawl."""
+    return latest_per_key(rows, ["url"], [utc_time(F.col("retrieved")), F.col("id")])
 
 
 def current_state_stream(spark: SparkSession, source: str, out: str) -> None:
-    """Upsert arriving crawls into out/updates, keyed by url; the latest crawl wins."""
-    stream = listing_stream(spark, source)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["url"], _current_order(batch))
-        latest.write.mode("overwrite").parquet(_batch_path(f"{out}/updates", batch_id))
-
-    run_to_end(stream, handle, f"{out}/_checkpoint")
+    """Upsert arriving crawls into out/merged, keyed by url; the latest crawl wins."""
+    run_to_end(listing_stream(spark, source), lambda batch, batch_id: write_merged(batch, f"{out}/merged", batch_id, latest_crawls),
+               f"{out}/_checkpoint")
 
 
 def read_current_state(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The current-state table: for each url the latest crawl across all upsert batches."""
-    updates = read_batches(spark, f"{out}/updates").drop(BATCH_COL)
-    latest = latest_per_key(updates, ["url"], _current_order(updates))
-    return latest.select(*columns)
+    """The current-state table: for each url the latest crawl across all batches."""
+    return read_merged(spark, f"{out}/merged", latest_crawls).select(*columns)
 
 
 def stream_current_listings(spark: SparkSession, data_dir: str, source: str | None = None,
                             out: str | None = None) -> DataFrame:
     """Live current-state table of adverts keyed by url, after streaming the whole crawl."""
     source = source or table_path(data_dir, "listings")
-    out = out or state_path(spark, data_dir, "stream_current")
+    out = out or state_path(spark, data_dir, "current_adverts_stream")
     current_state_stream(spark, source, out)
     columns = sanitize_columns(spark.read.parquet(source)).columns
     return read_current_state(spark, out, columns)
@@ -223,6 +252,11 @@ ALERT_WINDOW_SECONDS = 7 * 86400
 ALERT_DELAY_SECONDS = 3 * 86400
 
 
+def add_up_stamps(stamps: DataFrame) -> DataFrame:
+    """Rows per seller and second."""
+    return stamps.groupBy("seller", "ts").agg(F.sum("n").alias("n"))
+
+
 def alert_candidates(stamps: DataFrame, threshold: int = ALERT_THRESHOLD,
                      window_seconds: int = ALERT_WINDOW_SECONDS) -> DataFrame:
     """Per seller, the earliest time t at which its rows in (t - window, t] reach threshold.
@@ -234,8 +268,7 @@ def alert_candidates(stamps: DataFrame, threshold: int = ALERT_THRESHOLD,
     secs = F.unix_timestamp("ts")
     w = (Window.partitionBy("seller").orderBy(secs)
          .rangeBetween(-(window_seconds - 1), Window.currentRow))
-    counted = (stamps.groupBy("seller", "ts").agg(F.sum("n").alias("n"))
-               .withColumn("n_in_window", F.sum("n").over(w)))
+    counted = stamps.withColumn("n_in_window", F.sum("n").over(w))
     return (counted.where(F.col("n_in_window") >= threshold).groupBy("seller")
             .agg(F.min_by(F.struct("ts", "n_in_window"), "ts").alias("a"))
             .select("seller", F.col("a.ts").alias("alert_time"), F.col("a.n_in_window").alias("n_in_window")))
@@ -253,16 +286,15 @@ def seller_alert_stream(spark: SparkSession, source: str, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamps = (batch.where((F.col("label") == ALERT_LABEL) & F.col("seller").isNotNull())
                   .select("seller", utc_time(F.col("retrieved")).alias("ts"))
-                  .where(F.col("ts").isNotNull())
-                  .groupBy("seller", "ts").agg(F.count(F.lit(1)).alias("n")))
-        stamps.write.mode("overwrite").parquet(_batch_path(f"{out}/stamps", batch_id))
+                  .where(F.col("ts").isNotNull()).withColumn("n", F.lit(1).cast("bigint")))
+        write_merged(stamps, f"{out}/merged", batch_id, add_up_stamps)
         _emit_alerts(spark, out, batch_id, delay_seconds)
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
 
 
 def _emit_alerts(spark: SparkSession, out: str, batch_id: int, delay_seconds: int | None) -> None:
-    stamps = read_batches(spark, f"{out}/stamps", STAMPS)
+    stamps = read_merged(spark, f"{out}/merged", add_up_stamps, STAMPS)
     # A replayed batch writes its own alerts anew; those of all others, earlier flushes included, stand.
     emitted = read_batches(spark, f"{out}/alerts", ALERTS).where(F.col(BATCH_COL) != batch_id)
     open_stamps = stamps.join(emitted.select("seller"), "seller", "left_anti")
@@ -293,10 +325,10 @@ def stream_seller_alerts(spark: SparkSession, data_dir: str, source: str | None
     The table follows from all rows seen, whatever order they came in; out/alerts is the log of
     what was emitted, once per seller, as it was known then.
     """
-    out = out or state_path(spark, data_dir, "stream_alerts")
+    out = out or state_path(spark, data_dir, "seller_alerts_stream")
     seller_alert_stream(spark, source or table_path(data_dir, "listings"), out)
     flush_alerts(spark, out)
-    return alert_candidates(read_batches(spark, f"{out}/stamps", STAMPS))
+    return alert_candidates(read_merged(spark, f"{out}/merged", add_up_stamps, STAMPS))
 
 
 # ---------------------------------------------------------------- species first seen
