@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import walk_with_restart
 from tradelens.functions.columns import utc_day, utc_hour, utc_time
-from tradelens.operators.clean import dedup_rows, fill_missing, impute_mean, select_numeric
+from tradelens.operators.clean import dedup_rows, fill_missing, impute_mean, select_numeric, with_constants
 from tradelens.operators.combine import join_suffixed, union_by_name
 from tradelens.operators.graph import bipartite_components, closeness_to_seeds
 from tradelens.operators.merge import merge_counts, merge_snapshot
 from tradelens.operators.profile import approx_quantiles, correlation_matrix, profile_missing
 from tradelens.operators.sampling import stratified_sample
 from tradelens.operators.similarity import near_duplicate_groups
-from tradelens.operators.versions import latest_per_key, running_max_before, sessions
+from tradelens.operators.versions import latest_per_key, previous_in_sequence, running_max_before, sessions
 
 NAN = float("nan")
 
@@ -82,6 +82,12 @@ def test_latest_per_key(spark):
     assert got == {"u": 3, "v": 4}
 
 
+def test_previous_rows_stay_within_their_key(spark):
+    df = with_constants(spark.createDataFrame([("a", 2, "y"), ("a", 1, None), ("b", 3, "z"), ("a", 5, "x")], "k string, t int, v string"), {"c": 7})
+    got = previous_in_sequence(df, ["k"], [F.col("t")], ["v", "t"]).select("k", "t", "prev_v", "prev_t", "c").collect()
+    assert {tuple(r) for r in got} == {("a", 1, None, None, 7), ("a", 2, None, 1, 7), ("a", 5, "y", 2, 7), ("b", 3, None, None, 7)}
+
+
 def test_sessions_match_brute_force(spark):
     rng = random.Random(3)
     base = datetime(2023, 9, 1)

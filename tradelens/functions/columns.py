@@ -52,11 +52,6 @@ def is_missing(df: DataFrame, name: str, match: str = "substring") -> Column:
     return c.isNull()
 
 
-def is_absent(c: Column) -> Column:
-    """NULL or NaN for a floating-point column."""
-    return c.isNull() | F.isnan(c)
-
-
 def recode_values(c: Column, mapping: Mapping[str, str], default: str | None) -> Column:
     """Map listed values to new ones; everything else, NULL included, becomes the default."""
     expr = None

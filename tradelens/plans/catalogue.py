@@ -10,7 +10,7 @@ from tradelens.functions.columns import spaced_key
 from tradelens.operators.clean import drop_columns, drop_incomplete
 from tradelens.operators.combine import join_suffixed, union_by_name
 from tradelens.operators.merge import merge_snapshot
-from tradelens.plans.stages import build_catalogue, english_common_names, english_names, source
+from tradelens.plans.stages import build_catalogue, english_common_names, source
 from tradelens.operators.similarity import close_pairs
 from tradelens.sources.files import read_csv, write_csv, write_parquet
 from tradelens.workspace import stage_path, state_path
@@ -201,11 +201,6 @@ def lookup_csv_ingest(spark: SparkSession, data_dir: str, mode: str = "reuse") -
     return ingest_use_csv(spark, f"{base}/csv", f"{base}/parquet", mode)
 
 
-def english_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """English names straight from the stored common names (no persisted copy)."""
-    return english_names(source(spark, data_dir, "common_names"))
-
-
 def suggest_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """The closest backbone species for each source name without a match of its own, for curators to confirm.
 
