@@ -194,7 +194,7 @@ def taxon_rank_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_species_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every species name mentioned in each distinct cleaned title, with its position."""
-    return title_mentions(spark, data_dir)
+    return title_mentions(spark, data_dir).select("title", F.inline("mentions"))
 
 
 def tag_longest_term(spark: SparkSession, data_dir: str) -> DataFrame:
