@@ -7,6 +7,12 @@ joins those tags back to the cleaned adverts, so re-crawls count again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -215,29 +221,89 @@ def _pairs(df: DataFrame, sets: str = "s") -> DataFrame:
     return first.select(*rest, "a", F.explode(F.slice(sets, F.col("i") + 2, F.size(sets))).alias("b"))
 
 
+# Pairs that a task gathers before it adds them up.
+PAIRS_AT_ONCE = 4_000_000
+
+
+def _groups_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, n): in how many groups each pair of names stands together, from rows (group, s) in the order of their groups.
+
+    A pair in several sets of a group counts once. Names are numbered, so a pair is one number, and
+    memory is bounded by the number of different pairs.
+    """
+    numbers: dict[str, int] = {}
+    places = lru_cache(16)(lambda size: np.triu_indices(size, 1))
+    pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    ready: list[np.ndarray] = []
+    current: list[np.ndarray] = []
+    group, n_ready, n_current = None, 0, 0
+
+    def add_up() -> None:
+        nonlocal pairs, counts, n_ready
+        found, times = np.unique(np.concatenate([pairs[:0], *ready]), return_counts=True)
+        merged, at = np.unique(np.concatenate([pairs, found]), return_inverse=True)
+        sums = np.zeros(len(merged), np.int64)
+        np.add.at(sums, at, np.concatenate([counts, times]))
+        pairs, counts, n_ready = merged, sums, 0
+        ready.clear()
+
+    def end_group() -> None:
+        nonlocal n_current, n_ready
+        if current:
+            ready.append(current[0] if len(current) == 1 else np.unique(np.concatenate(current)))
+            n_ready += len(ready[-1])
+            current.clear()
+            n_current = 0
+            if n_ready > PAIRS_AT_ONCE:
+                add_up()
+
+    for batch in batches:
+        sets = batch.column("s")
+        known = sets.flatten().dictionary_encode()
+        ids = np.array([numbers.setdefault(name, len(numbers)) for name in known.dictionary.to_pylist()], np.int64)[known.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(sets).to_numpy())
+        for key, start, end in zip(batch.column("group").to_pylist(), [0, *ends[:-1]], ends):
+            if key != group:
+                end_group()
+                group = key
+            first, second = places(int(end - start))
+            members = ids[start:end]
+            current.append(members[first] << 32 | members[second])
+            n_current += len(first)
+            if n_current > PAIRS_AT_ONCE and len(current) > 1:
+                current[:] = [np.unique(np.concatenate(current))]
+                n_current = 0
+    end_group()
+    add_up()
+    names = pa.array(list(numbers), pa.string())
+    for i in range(0, len(pairs), 100_000):
+        part = pairs[i:i + 100_000]
+        yield pa.RecordBatch.from_arrays([names.take(pa.array(part >> 32)), names.take(pa.array(part & 0xFFFFFFFF)),
+                                          pa.array(counts[i:i + 100_000])], ["a", "b", "n"])
+
+
 def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of species named together in one title: adverts, titles and sellers.
 
     A long title can name hundreds of species, so pairs are never formed next to the
-    title text: titles are reduced to a 256-bit digest first, and each title's pairs carry
-    only that digest and the advert count of the title. Seller counts come from the
-    distinct (seller, species set) combinations, so a seller repeating a title adds no
-    pairs.
+    title text, nor moved one by one: each task adds up its own pairs, and only the sums, at
+    most one for each pair of names and task, are shuffled. For the seller counts all titles of a
+    seller come to one task, where a pair in several of them counts once.
     """
-    key = F.sha2(F.col("title"), 256)
-    mentions = title_species_mentions(spark, data_dir)
-    sets = (mentions.groupBy("title").agg(F.array_sort(F.collect_set(F.lower("matched"))).alias("s"))
-            .where(F.size("s") >= 2).select(key.alias("tk"), "s"))
-    adverts = clean_listings(spark, data_dir).where(F.col("title").isNotNull()).select(key.alias("tk"), "seller")
-    per_title = adverts.groupBy("tk").agg(F.count(F.lit(1)).alias("n"))
-    counts = (_pairs(sets.join(per_title, "tk").select("n", "s"))
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    key = F.md5("title")
+    names = F.array_sort(F.array_distinct(F.transform("mentions", lambda m: F.lower(m["matched"]))))
+    sets = title_mentions(spark, data_dir).select(key.alias("tk"), names.alias("s")).where(F.size("s") >= 2)
+    posted = (clean_listings(spark, data_dir).where(F.col("title").isNotNull()).groupBy(key.alias("tk"), "seller")
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_title = posted.groupBy("tk").agg(F.sum("n").alias("n"))
+    counts = (_pairs(sets.join(per_title, "tk").select("n", "s").repartition(tasks))
               .groupBy(F.col("a").alias("species_a"), F.col("b").alias("species_b"))
               .agg(F.sum("n").alias("n_adverts"), F.count(F.lit(1)).alias("n_titles")))
-    seller_sets = (adverts.where(F.col("seller").isNotNull()).distinct().join(sets, "tk")
-                   .select("seller", "s").distinct())
-    sellers = (_pairs(seller_sets)
-               .groupBy(F.col("a").alias("species_a"), F.col("b").alias("species_b"))
-               .agg(F.count_distinct("seller").alias("n_sellers")))
+    seller_sets = (posted.where(F.col("seller").isNotNull()).join(sets, "tk").select(F.col("seller").alias("group"), "s")
+                   .repartition(tasks, "group").sortWithinPartitions("group"))
+    sellers = (seller_sets.mapInArrow(_groups_per_pair, "a string, b string, n bigint")
+               .groupBy(F.col("a").alias("species_a"), F.col("b").alias("species_b")).agg(F.sum("n").alias("n_sellers")))
     return (counts.join(sellers, ["species_a", "species_b"], "left")
             .select("species_a", "species_b", "n_adverts", "n_titles",
                     F.coalesce("n_sellers", F.lit(0)).cast("bigint").alias("n_sellers")))
