@@ -93,13 +93,15 @@ def write_merged(batch: DataFrame, folder: str, batch_id: int, merge: Callable[[
     merge(batch).write.mode("overwrite").parquet(_batch_path(folder, batch_id))
 
 
-def read_merged(spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], schema: str | None = None) -> DataFrame:
-    """All batches of write_merged as one table (empty table of schema if there are none)."""
+def read_merged(spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], schema: str | None = None,
+                before: int | None = None) -> DataFrame:
+    """All batches of write_merged, or those before one, as one table (empty table of schema if there are none)."""
     pattern, fs = _hadoop_path(spark, f"{folder}/{BATCH_COL}=*/_SUCCESS")
     done = [int(status.getPath().getParent().getName().split("=")[1]) for status in fs.globStatus(pattern) or []]
-    if not done:
-        return read_batches(spark, folder, schema).drop(BATCH_COL)
-    held = [_batch_path(folder, b) for b in _holders(0, max(done) + 1)]
+    end = max(done, default=-1) + 1 if before is None else before
+    if not end:
+        return spark.createDataFrame([], schema) if schema else read_batches(spark, folder)
+    held = [_batch_path(folder, b) for b in _holders(0, end)]
     rows = spark.read.option("mergeSchema", "true").parquet(*held)
     return rows if len(held) == 1 else merge(rows)
 
@@ -165,39 +167,41 @@ def stream_current_listings(spark: SparkSession, data_dir: str, source: str | No
 
 # ---------------------------------------------------------------- hourly counts
 
-FACTS = "domain string, id bigint, url string, animal boolean, hour_start timestamp, hour string"
+VISITS = "domain string, hour_start timestamp, url string, n_rows bigint, n_animal bigint"
+
+
+def add_up_visits(visits: DataFrame) -> DataFrame:
+    """Rows per marketplace, hour and url, in the order of hours so that a reader can skip the others."""
+    return (visits.groupBy("domain", "hour_start", "url").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_animal").alias("n_animal"))
+            .sortWithinPartitions("hour_start"))
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, out: str) -> None:
     """Maintain per-marketplace hourly counts; late rows update their own hour.
 
-    out/facts keeps one row per id (domain, hour, url, animal), partitioned by hour so a
-    batch only rereads the hours it touches. out/counts/batch_id=N holds the recomputed
+    out/facts keeps the number of rows per marketplace, hour and url; ids are new in every
+    batch, so these add up. Its files are few, however many hours a batch has. out/counts/batch_id=N holds the recomputed
     counts of the cells batch N touched; out/late/batch_id=N counts the rows of batch N
     whose hour had already been reported by an earlier batch.
     """
     stream = listing_stream(spark, source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        facts = (batch.select("domain", "id", "url", (F.col("label") == "animal product").alias("animal"),
-                              utc_hour(utc_time(F.col("retrieved"))).alias("hour_start"))
-                 .where(F.col("hour_start").isNotNull()).persist())
-        cells = facts.select("domain", "hour_start").distinct()
-        hours = [row[0] for row in facts.select(F.date_format("hour_start", "yyyy-MM-dd-HH")).distinct().collect()]
-        # Only the batch's own hours are read back.
-        earlier = (read_batches(spark, f"{out}/facts", FACTS).where((F.col(BATCH_COL) < batch_id) & F.col("hour").isin(hours))
-                   .drop(BATCH_COL))
-        (facts.withColumn("hour", F.date_format("hour_start", "yyyy-MM-dd-HH"))
-         .write.mode("overwrite").partitionBy("hour").parquet(_batch_path(f"{out}/facts", batch_id)))
-        touched = earlier.join(cells, ["domain", "hour_start"], "left_semi").select(*facts.columns).unionByName(facts)
-        counts = touched.groupBy("domain", "hour_start").agg(
-            F.count_distinct("id").alias("n_rows"), F.count_distinct("url").alias("n_urls"),
-            F.count_distinct(F.when(F.col("animal"), F.col("id"))).alias("n_animal"))
+        rows = batch.select("domain", utc_hour(utc_time(F.col("retrieved"))).alias("hour_start"), "url", F.lit(1).cast("bigint").alias("n_rows"),
+                            F.coalesce(F.col("label") == "animal product", F.lit(False)).cast("bigint").alias("n_animal"))
+        visits = add_up_visits(rows.where(F.col("hour_start").isNotNull())).persist()
+        cells = visits.select("domain", "hour_start").distinct()
+        first, last = visits.agg(F.min("hour_start"), F.max("hour_start")).first()
+        earlier = (read_merged(spark, f"{out}/facts", add_up_visits, VISITS, before=batch_id)
+                   .where(F.col("hour_start").between(first, last)).join(cells, ["domain", "hour_start"], "left_semi"))
+        counts = add_up_visits(earlier.select(*visits.columns).unionByName(visits)).groupBy("domain", "hour_start").agg(
+            F.sum("n_rows").alias("n_rows"), F.count("url").alias("n_urls"), F.sum("n_animal").alias("n_animal"))
         counts.write.mode("overwrite").parquet(_batch_path(f"{out}/counts", batch_id))
         reported = earlier.select("domain", "hour_start").distinct()
-        n_late = facts.join(reported, ["domain", "hour_start"], "left_semi").agg(F.count(F.lit(1)).alias("n_late"))
+        n_late = visits.join(reported, ["domain", "hour_start"], "left_semi").agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_late"))
         n_late.write.mode("overwrite").parquet(_batch_path(f"{out}/late", batch_id))
-        facts.unpersist()
+        write_merged(visits, f"{out}/facts", batch_id, add_up_visits)
+        visits.unpersist()
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
 
@@ -213,7 +217,7 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_hourly_domain_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                                 out: str | None = None) -> DataFrame:
     """Hourly crawl volume per marketplace after streaming the whole crawl."""
-    out = out or state_path(spark, data_dir, "stream_hourly")
+    out = out or state_path(spark, data_dir, "hourly_counts_stream")
     hourly_counts_stream(spark, source or table_path(data_dir, "listings"), out)
     return read_hourly_counts(spark, out)
 
