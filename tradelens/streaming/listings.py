@@ -267,12 +267,13 @@ def alert_candidates(stamps: DataFrame, threshold: int = ALERT_THRESHOLD,
 
     stamps holds (seller, ts, n): rows per seller and second. Their number per seller is
     bounded by the clock's resolution, so even a seller with a large share of all rows
-    sorts a bounded list.
+    sorts a bounded list. Rows are added at their time and taken away when they leave the window, so
+    one running sum counts them, however many a window holds.
     """
-    secs = F.unix_timestamp("ts")
-    w = (Window.partitionBy("seller").orderBy(secs)
-         .rangeBetween(-(window_seconds - 1), Window.currentRow))
-    counted = stamps.withColumn("n_in_window", F.sum("n").over(w))
+    leaves = F.col("ts") + F.make_dt_interval(secs=F.lit(window_seconds))
+    steps = stamps.select("seller", F.inline(F.array(F.struct("ts", "n"), F.struct(leaves.alias("ts"), (-F.col("n")).alias("n")))))
+    w = Window.partitionBy("seller").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = steps.withColumn("n_in_window", F.sum("n").over(w))
     return (counted.where(F.col("n_in_window") >= threshold).groupBy("seller")
             .agg(F.min_by(F.struct("ts", "n_in_window"), "ts").alias("a"))
             .select("seller", F.col("a.ts").alias("alert_time"), F.col("a.n_in_window").alias("n_in_window")))
