@@ -1,5 +1,7 @@
 """A title that names species is stored once, with all of them."""
 
+import re
+
 from tradelens.operators.tagging import find_term_mentions, first_of_mentions, mentions_by_text
 
 
@@ -11,3 +13,12 @@ def test_a_title_is_stored_once_with_all_its_names(spark):
         [(3, "red", "red"), (3, "red fox", "red fox"), (7, "fox", "fox"), (14, "fox", "Fox"), (24, "tiger", "tiger")]]
     assert find_term_mentions(titles, "title", terms).count() == 5
     assert [first_of_mentions(found, "text", "t", tie).first().t for tie in ("dictionary", "longest")] == ["red", "red fox"]
+
+
+def test_names_are_gathered_in_the_task_that_has_the_title(spark):
+    titles = spark.range(1).selectExpr("concat('a red fox ', id) as title")
+    found = mentions_by_text(titles, "title", spark.sql("select explode(array('fox', 'red fox')) as term"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(key" in plan
+    assert not re.search(r"hashpartitioning\(key#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+    assert [m.matched for m in found.first().mentions] == ["red fox", "fox"]
