@@ -1,8 +1,11 @@
 """A title that names species is stored once, with all of them."""
 
+import hashlib
 import re
 
-from tradelens.operators.tagging import find_term_mentions, first_of_mentions, mentions_by_text
+from pyspark.sql import functions as F
+
+from tradelens.operators.tagging import attach_first_term, find_term_mentions, first_of_mentions, mentions_by_text, text_digest
 
 
 def test_a_title_is_stored_once_with_all_its_names(spark):
@@ -22,3 +25,12 @@ def test_names_are_gathered_in_the_task_that_has_the_title(spark):
     assert "hashpartitioning(key" in plan
     assert not re.search(r"hashpartitioning\(key#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
     assert [m.matched for m in found.first().mentions] == ["red fox", "fox"]
+
+
+def test_rows_and_names_meet_by_a_short_digest(spark):
+    titles = spark.createDataFrame([("a red fox",), ("a red fox",), ("a chair",), (None,)], "title string")
+    assert bytes(titles.select(text_digest(F.col("title"))).first()[0]) == hashlib.md5(b"a red fox").digest()
+    first = spark.createDataFrame([("a red fox", "fox")], "title string, name string")
+    tagged = attach_first_term(titles, "title", first, "name", "tag")
+    assert "unhex(md5(" in tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, (r.tag for r in tagged.collect()))) == ["None", "None", "fox", "fox"]
